@@ -10,6 +10,7 @@ only the k centres ever reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -79,12 +80,18 @@ def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20) -
 
     Raises ``ValueError`` on input with no points.
     """
-    features = coordinate_features(df).select(*POINT, "features")
-    if features.isEmpty():
-        raise ValueError("k-means needs at least one point with coordinates")
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(features)
-    centers = [tuple(map(float, c)) for c in model.clusterCenters()]
-    return refine_centers(coordinate_points(df).select(*POINT), centers)
+    # The two coordinate columns are kept for the fit and the refinement
+    # steps; a lost block is recomputed from the scan.
+    points = coordinate_points(df).select(*POINT).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if points.isEmpty():
+            raise ValueError("k-means needs at least one point with coordinates")
+        features = coordinate_features(points)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(features)
+        centers = [tuple(map(float, c)) for c in model.clusterCenters()]
+        return refine_centers(points, centers)
+    finally:
+        points.unpersist()
 
 
 def assign_clusters(df: DataFrame, centers) -> DataFrame:

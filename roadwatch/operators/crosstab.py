@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, functions as F
 from roadwatch.operators.features import with_time_features
 
 
-def _pivot_hours(cleaned: DataFrame, key_name: str, hours: list[int] | None) -> DataFrame:
-    pairs = (
-        cleaned.transform(with_time_features)
-        .groupBy("ViolationType", "Hour")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def pivot_pairs(pairs: DataFrame, key_name: str, hours: list[int] | None) -> DataFrame:
+    """Pivot (ViolationType, Hour, n) rows into one zero-filled column per hour.
+
+    ``hours=None`` uses the hours present in ``pairs``.
+    """
     if hours is None:
         # The set of observed hours is bounded by 24; finding it is a tiny job
         # over the grouped pairs.
@@ -26,6 +25,15 @@ def _pivot_hours(cleaned: DataFrame, key_name: str, hours: list[int] | None) ->
     return wide.select(F.col("ViolationType").alias(key_name), *cells)
 
 
+def _pivot_hours(cleaned: DataFrame, key_name: str, hours: list[int] | None) -> DataFrame:
+    pairs = (
+        cleaned.transform(with_time_features)
+        .groupBy("ViolationType", "Hour")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return pivot_pairs(pairs, key_name, hours)
+
+
 def type_hour_crosstab(cleaned: DataFrame) -> DataFrame:
     """Stored cross-tab layout: key column ``ViolationType_Hour`` and one
     zero-filled bigint column per hour that occurs anywhere in the input."""

@@ -41,6 +41,10 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+CLEANED_SCHEMA = T.StructType(
+    RAW_SCHEMA.fields + [T.StructField("Timestamp_clean", T.TimestampType())]
+)
+
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 CLEANED_COLUMNS = RAW_COLUMNS + ("Timestamp_clean",)
 

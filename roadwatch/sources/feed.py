@@ -52,3 +52,19 @@ def read_result(spark: SparkSession, root: str, name: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
             return None
         raise
+
+
+def read_export_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV export written by :func:`roadwatch.sources.sinks.export_csv`."""
+    from roadwatch.sources.sinks import CSV_TIMESTAMP_FORMAT
+
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .csv(path)
+    )

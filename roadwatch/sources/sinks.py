@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 
+# Wall-clock text with microseconds, so exported times read back exactly.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the Parquet dataset at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")
@@ -20,6 +24,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def export_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header; quotes inside text are doubled and spaces kept.
 
+    Read it back with :func:`roadwatch.sources.feed.read_export_csv`.
+
     An empty result still gets a header and the full column list.
     """
     (
@@ -30,7 +36,7 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
 

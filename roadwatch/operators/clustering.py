@@ -10,6 +10,8 @@ only the k centres ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -75,14 +77,17 @@ def refine_centers(points: DataFrame, centers, max_steps: int = 30, tol: float =
     return current
 
 
-def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20) -> list:
+def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20, persist: bool = True) -> list:
     """Fit k-means and return the refined, renumbered centres as (lat, lon) pairs.
 
-    Raises ``ValueError`` on input with no points.
+    Raises ``ValueError`` on input with no points.  With ``persist`` the two
+    coordinate columns are kept for the fit and the refinement steps (a lost
+    block is recomputed from the scan); pass ``False`` when the caller has
+    already persisted ``df``.
     """
-    # The two coordinate columns are kept for the fit and the refinement
-    # steps; a lost block is recomputed from the scan.
-    points = coordinate_points(df).select(*POINT).persist(StorageLevel.MEMORY_AND_DISK)
+    points = coordinate_points(df).select(*POINT)
+    if persist:
+        points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if points.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")
@@ -91,7 +96,8 @@ def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20) -
         centers = [tuple(map(float, c)) for c in model.clusterCenters()]
         return refine_centers(points, centers)
     finally:
-        points.unpersist()
+        if persist:
+            points.unpersist()
 
 
 def assign_clusters(df: DataFrame, centers) -> DataFrame:
@@ -123,11 +129,22 @@ def clustering_cost(df: DataFrame, centers) -> DataFrame:
 
 
 def cost_by_k(df: DataFrame, ks=range(2, 9), seed: int = 1) -> DataFrame:
-    """Within-cluster cost for each k, to choose the number of clusters."""
+    """Within-cluster cost for each k, to choose the number of clusters.
+
+    The fits share one persisted copy of the points and run as concurrent
+    Spark jobs, each a sequence of small distributed aggregations.
+    """
     spark = df.sparkSession
-    rows = []
-    for k in ks:
-        centers = fit_clusters(df, k=k, seed=seed)
-        cost = clustering_cost(df, centers).first()["cost"]
-        rows.append((int(k), float(cost or 0.0)))
+    points = coordinate_points(df).select(*POINT).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_cost(k: int):
+        centers = fit_clusters(points, k=k, seed=seed, persist=False)
+        cost = clustering_cost(points, centers).first()["cost"]
+        return int(k), float(cost or 0.0)
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+            rows = list(pool.map(fit_cost, ks))
+    finally:
+        points.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")

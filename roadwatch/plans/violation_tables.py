@@ -6,11 +6,13 @@ combine, so one pass over the feed and one small shuffle produce its table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from roadwatch.config import new_run_dir
 from roadwatch.operators import counts, crosstab, hotspots, ranking
 from roadwatch.operators.features import with_grid_cells, with_time_features
 from roadwatch.plans.inputs import cleaned_violations
+from roadwatch.sources.sinks import write_table
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,14 @@ def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_locations(cleaned_violations(spark, data_dir), 5)
 
 
+def top_n_locations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Store the per-location counts as a result table, then rank the stored
+    table: the dashboard's top-n view reads stored counts, not the feed."""
+    stored = f"{new_run_dir(spark, 'location_counts')}/violations_per_location"
+    write_table(counts.count_by_location(cleaned_violations(spark, data_dir)), stored)
+    return ranking.ranked_top_locations(spark.read.parquet(stored), n)
+
+
 def top_repeat_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_repeat_vehicles(cleaned_violations(spark, data_dir), 20)
 

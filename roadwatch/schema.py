@@ -18,6 +18,9 @@ VALID_VIOLATION_TYPES = (
 # Wall-clock layout of the feed's Timestamp text.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Time text of CSV exports: microseconds included, so times read back exactly.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # The eight columns of the violation feed as it is delivered.
 FEED_SCHEMA = T.StructType(
     [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.schema import FEED_SCHEMA, RAW_SCHEMA
+from roadwatch.schema import CSV_TIMESTAMP_FORMAT, FEED_SCHEMA, RAW_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -56,8 +56,6 @@ def read_result(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 def read_export_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """A CSV export written by :func:`roadwatch.sources.sinks.export_csv`."""
-    from roadwatch.sources.sinks import CSV_TIMESTAMP_FORMAT
-
     return (
         spark.read.schema(schema)
         .option("header", True)

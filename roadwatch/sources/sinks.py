@@ -8,9 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-
-# Wall-clock text with microseconds, so exported times read back exactly.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+from roadwatch.schema import CSV_TIMESTAMP_FORMAT
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

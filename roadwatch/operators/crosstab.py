@@ -17,8 +17,9 @@ def pivot_pairs(pairs: DataFrame, key_name: str, hours: list[int] | None) -> Dat
     ``hours=None`` uses the hours present in ``pairs``.
     """
     if hours is None:
-        # The set of observed hours is bounded by 24; finding it is a tiny job
-        # over the grouped pairs.
+        # Finding the observed hours (at most 24) needs a job of its own; the
+        # grouped pairs are checkpointed first so the input is scanned once.
+        pairs = pairs.checkpoint(eager=True)
         hours = sorted(r[0] for r in pairs.select("Hour").distinct().collect() if r[0] is not None)
     wide = pairs.groupBy("ViolationType").pivot("Hour", hours).agg(F.sum("n"))
     cells = [F.coalesce(F.col(str(h)), F.lit(0)).cast("bigint").alias(str(h)) for h in hours]

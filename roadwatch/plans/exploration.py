@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from roadwatch.config import new_run_dir
 from roadwatch.operators import explore as X
@@ -70,23 +70,38 @@ def explore(cleaned: DataFrame, **filters) -> Exploration:
     )
 
 
-def export_exploration(view: Exploration, out_root: str) -> None:
-    """Write the filtered rows as CSV and JSON and the summaries as Parquet."""
+def export_exploration(spark: SparkSession, cleaned: DataFrame, out_root: str, **filters) -> Exploration:
+    """Write one exploration view under ``out_root`` and return it, read back.
+
+    The feed is scanned once: the filtered rows are written as Parquet while
+    an observation counts all cleaned rows in the same pass.  The CSV and JSON
+    exports and the summaries then read the filtered table, not the feed.
+    """
+    seen = Observation("cleaned_rows")
+    observed = cleaned.observe(seen, F.count(F.lit(1)).alias("total_records"))
+    write_table(X.filter_violations(observed, **filters), f"{out_root}/filtered")
+    filtered = spark.read.parquet(f"{out_root}/filtered")
+    total = seen.get["total_records"]
+    view = explore(filtered, **filters)
+    view.bounds = X.date_bounds(cleaned)
+    view.choices = X.distinct_values(cleaned)
+    view.counts = spark.createDataFrame(
+        [(int(total), filtered.count())], "total_records bigint, filtered_records bigint"
+    )
     export_csv(view.rows, f"{out_root}/filtered_csv")
     export_json(view.rows, f"{out_root}/filtered_json")
     write_table(view.hourly, f"{out_root}/hourly_profile")
     write_table(view.weekday, f"{out_root}/weekday_profile")
     write_table(view.types, f"{out_root}/type_distribution")
-    counts = view.counts.first()
-    log.info(
-        "records: %d total, %d after filters", counts["total_records"], counts["filtered_records"]
-    )
+    log.info("records: %d total, %d after filters", total, view.counts.first()["filtered_records"])
+    return view
 
 
 def explore_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard view: export it and return the filtered rows."""
-    view = explore(cleaned_violations(spark, data_dir), **EXPLORE_FILTER)
-    export_exploration(view, new_run_dir(spark, "explore"))
+    view = export_exploration(
+        spark, cleaned_violations(spark, data_dir), new_run_dir(spark, "explore"), **EXPLORE_FILTER
+    )
     return view.rows
 
 

@@ -93,12 +93,13 @@ def detected_violations(detections: DataFrame, class_names: DataFrame, rules=DEF
 
 
 def caption(label: Column, confidence: Column) -> Column:
-    """``label 0.87``: the confidence with two decimals, half-way cases to even.
+    """``label 0.87``: the confidence with exactly two decimals.
 
-    Rounding is taken on the shortest decimal text of the double, which is the
-    exact value for every float32 score.
+    ``format_number`` with a ``0.00`` pattern rounds the exact binary value
+    of the double, half-way cases to even, and adds no grouping separators.
     """
-    return F.concat(label, F.lit(" "), F.format_string("%.2f", F.bround(confidence, 2)))
+    two_decimals = F.call_function("format_number", confidence, F.lit("0.00"))
+    return F.concat(label, F.lit(" "), two_decimals)
 
 
 def box_annotations(boxes: DataFrame) -> DataFrame:

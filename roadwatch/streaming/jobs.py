@@ -80,8 +80,13 @@ def grid_counts(raw_stream: DataFrame) -> DataFrame:
 
 
 def windowed_counts(raw_stream: DataFrame, window: str = "1 hour", lateness: str = "1 day") -> DataFrame:
-    """Violations per event-time window; records later than ``lateness``
-    behind the latest event time seen are dropped, and their state with them."""
+    """Violations per event-time window, dropping records that arrive too late.
+
+    The watermark trails the latest event time seen by ``lateness``.  As
+    Spark applies it, a record is dropped when its event time is older than
+    the watermark reached by the previous micro-batch, and a window's state
+    is released once the watermark passes its end.
+    """
     cleaned = clean_violations(raw_stream).withWatermark("Timestamp_clean", lateness)
     return (
         cleaned.groupBy(F.window("Timestamp_clean", window).alias("w"))

@@ -98,14 +98,18 @@ def type_share_by_bucket(cleaned: DataFrame, hours: int = 3) -> DataFrame:
     )
 
 
-def approx_distinct_vehicles_per_location(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct VehicleID per LocationID.
-
-    Sketches merge map-side, so a hot location costs one sketch per task; the
-    1% relative standard deviation keeps estimates well inside 5%.
+def approx_distinct_vehicles_per_location(cleaned: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL VehicleID per LocationID.
+
+    A DataSketches HLL sketch per location: small sets are kept as compact
+    coupon lists (effectively exact), large ones as 2^14 registers (about
+    0.8% relative standard error, so 5% is over six standard errors).
+    Sketches merge map-side and travel in compact serialized form, so a hot
+    location costs one small sketch per task.
     """
+    sketch = F.hll_sketch_agg("VehicleID", lg_config_k)
     return cleaned.groupBy("LocationID").agg(
-        F.approx_count_distinct("VehicleID", rsd).cast("bigint").alias("vehicles")
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("vehicles")
     )
 
 

@@ -21,13 +21,19 @@ def parse_event_time(text: Column | str, fmt: str = EVENT_TIME_FORMAT) -> Column
 
 
 def is_valid_type(column: Column | str = "ViolationType", allowed=VALID_VIOLATION_TYPES) -> Column:
-    """Exact, case-sensitive membership; NULL is not valid."""
+    """Exact, case-sensitive membership; NULL for a NULL type, which a
+    filter drops.  Plain ``IN`` so the scan can skip row groups with it."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(c.isin(*allowed), F.lit(False))
+    return c.isin(*allowed)
 
 
 def is_valid_coordinates(lat: str = "Latitude", lon: str = "Longitude") -> Column:
-    """Latitude in [-90, 90] and longitude in [-180, 180]; NULL and NaN fail."""
-    return F.coalesce(
-        F.col(lat).between(-90.0, 90.0) & F.col(lon).between(-180.0, 180.0), F.lit(False)
-    )
+    """Latitude in [-90, 90] and longitude in [-180, 180]; NaN fails and NULL
+    gives NULL, which a filter drops.  Plain range tests push down to Parquet."""
+    return F.col(lat).between(-90.0, 90.0) & F.col(lon).between(-180.0, 180.0)
+
+
+def has_event_time_text(column: Column | str = "Timestamp") -> Column:
+    """Cheap pre-check implied by a parsable time; pushes down as IS NOT NULL."""
+    c = F.col(column) if isinstance(column, str) else column
+    return c.isNotNull()

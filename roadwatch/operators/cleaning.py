@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from roadwatch.functions.validity import is_valid_coordinates, is_valid_type, parse_event_time
+from roadwatch.functions.validity import (
+    has_event_time_text,
+    is_valid_coordinates,
+    is_valid_type,
+    parse_event_time,
+)
 from roadwatch.schema import CLEANED_COLUMNS, RAW_COLUMNS, VALID_VIOLATION_TYPES
 
 # Reasons a record is rejected, in the order the rules are checked.
@@ -33,7 +38,7 @@ def add_event_time(df: DataFrame, column: str = "Timestamp") -> DataFrame:
 
 
 def drop_unparsed(df: DataFrame) -> DataFrame:
-    return df.where(F.col("Timestamp_clean").isNotNull())
+    return df.where(has_event_time_text("Timestamp") & F.col("Timestamp_clean").isNotNull())
 
 
 def keep_valid_types(df: DataFrame, allowed=VALID_VIOLATION_TYPES) -> DataFrame:
@@ -69,8 +74,8 @@ def reject_reason() -> Column:
     """First cleaning rule a raw row fails, or NULL when it passes all."""
     return (
         F.when(parse_event_time("Timestamp").isNull(), F.lit("bad_time"))
-        .when(~is_valid_type("ViolationType"), F.lit("bad_type"))
-        .when(~is_valid_coordinates(), F.lit("bad_coordinates"))
+        .when(~F.coalesce(is_valid_type("ViolationType"), F.lit(False)), F.lit("bad_type"))
+        .when(~F.coalesce(is_valid_coordinates(), F.lit(False)), F.lit("bad_coordinates"))
     )
 
 

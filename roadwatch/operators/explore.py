@@ -50,13 +50,17 @@ def _partition_predicate(start, end) -> Column:
 
 
 def filter_predicate(start=None, end=None, types=(), severities=(), whole_end_day=False) -> Column:
-    """The exploration filter; an empty type or severity choice means no filter."""
+    """The exploration filter; an empty type or severity choice means no filter.
+
+    Plain comparisons of stored columns with literals, so that on a stored
+    cleaned table they reach the Parquet scan; NULL counts as not matching.
+    """
     cond = date_predicate(start, end, whole_end_day)
     if types:
         cond = cond & F.col("ViolationType").isin(*types)
     if severities:
         cond = cond & F.col("Severity").isin(*severities)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_dates(df: DataFrame, start=None, end=None, whole_end_day: bool = False) -> DataFrame:

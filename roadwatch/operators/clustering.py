@@ -33,19 +33,20 @@ def coordinate_features(df: DataFrame) -> DataFrame:
 
 
 def _sq_dist(center) -> Column:
-    return (F.col(POINT[0]) - F.lit(float(center[0]))) ** 2 + (
-        F.col(POINT[1]) - F.lit(float(center[1]))
-    ) ** 2
+    dlat = F.col(POINT[0]) - F.lit(float(center[0]))
+    dlon = F.col(POINT[1]) - F.lit(float(center[1]))
+    return dlat * dlat + dlon * dlon
 
 
 def nearest_center(centers) -> Column:
-    """Number of the nearest centre, ties to the lower number."""
-    dists = [_sq_dist(c) for c in centers]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = F.lit(len(centers) - 1)
-    for i in range(len(centers) - 2, -1, -1):
-        expr = F.when(dists[i] == best, F.lit(i)).otherwise(expr)
-    return expr.cast("int")
+    """Number of the nearest centre, ties to the lower number.
+
+    One ``least`` over (distance, number) pairs: each distance is computed
+    once and the pair order breaks ties by number.
+    """
+    pairs = [F.struct(_sq_dist(c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centers)]
+    best = F.least(*pairs) if len(pairs) > 1 else pairs[0]
+    return best.getField("i").cast("int")
 
 
 def _member_means(points: DataFrame, centers) -> list:
@@ -58,7 +59,7 @@ def _member_means(points: DataFrame, centers) -> list:
     return sorted((r["c"], r["a"], r["b"]) for r in means)
 
 
-def refine_centers(points: DataFrame, centers, max_steps: int = 30, tol: float = 1e-9) -> list:
+def refine_centers(points: DataFrame, centers, max_steps: int = 50, tol: float = 1e-7) -> list:
     """Lloyd steps until each centre equals the mean of its members.
 
     Each step is one distributed aggregation returning at most k rows.
@@ -77,7 +78,7 @@ def refine_centers(points: DataFrame, centers, max_steps: int = 30, tol: float =
     return current
 
 
-def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20, persist: bool = True) -> list:
+def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100, persist: bool = True) -> list:
     """Fit k-means and return the refined, renumbered centres as (lat, lon) pairs.
 
     Raises ``ValueError`` on input with no points.  With ``persist`` the two
@@ -92,7 +93,7 @@ def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20, p
         if points.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")
         features = coordinate_features(points)
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(features)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(features)
         centers = [tuple(map(float, c)) for c in model.clusterCenters()]
         return refine_centers(points, centers)
     finally:

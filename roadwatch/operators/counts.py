@@ -147,3 +147,12 @@ def late_arrival_summary(cleaned: DataFrame, late_after_seconds: int = 86_400) -
         F.count_if(F.col("delay_seconds") > late_after_seconds).alias("late_rows"),
         F.max("delay_seconds").cast("bigint").alias("max_delay_seconds"),
     )
+
+
+def weekly_severity_trend(cleaned: DataFrame) -> DataFrame:
+    """count per week (Monday start), type and severity: the severity trend.
+
+    Severity text is taken as stored, so odd spellings stay visible.
+    """
+    week = F.date_trunc("week", F.col("Timestamp_clean")).cast("date")
+    return _total(cleaned.withColumn("week_start", week), ["week_start", "ViolationType", "Severity"], "count")

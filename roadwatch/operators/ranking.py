@@ -51,3 +51,16 @@ def top_repeat_vehicles(cleaned: DataFrame, n: int = 20) -> DataFrame:
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any n rows (fewer if fewer exist); the schema travels with the frame."""
     return df.limit(n)
+
+
+def repeat_offender_locations(cleaned: DataFrame, n: int = 20) -> DataFrame:
+    """Where and when the n most frequent vehicles recur: violations per
+    (vehicle, location, hour) for the vehicles of :func:`top_repeat_vehicles`.
+
+    The ranked vehicles are at most n rows, a bounded broadcast side.
+    """
+    top = top_repeat_vehicles(cleaned, n).select("rank", "VehicleID")
+    rows = cleaned.join(F.broadcast(top), on="VehicleID", how="inner")
+    return rows.groupBy("rank", "VehicleID", "LocationID", F.hour("Timestamp_clean").alias("Hour")).agg(
+        F.count(F.lit(1)).alias("count")
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.config import new_run_dir
 from roadwatch.operators import dedup, detections as D
+from roadwatch.operators.inference import Detector, detect_objects
 from roadwatch.plans.inputs import camera_media, class_names, detections, video_frames
 from roadwatch.sources.feed import read_export_csv
 from roadwatch.sources.sinks import export_csv
@@ -54,3 +57,20 @@ def frame_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_detection_run_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.latest_detection_run_per_frame(detections(spark, data_dir))
+
+
+def detect_media_violations(
+    spark: SparkSession, data_dir: str, make_detector: Callable[[], Detector], out_dir: str
+) -> DataFrame:
+    """Run a detector over every decodable stored frame, keep its output,
+    apply the violation rules and export them as CSV; returns the export.
+
+    Detector output is written first, so the rules and any later analysis
+    read stored boxes instead of running the model again.
+    """
+    found = detect_objects(video_frames(spark, data_dir), make_detector)
+    found.write.mode("overwrite").parquet(f"{out_dir}/frame_detections")
+    stored = spark.read.parquet(f"{out_dir}/frame_detections")
+    violations = D.detected_violations(stored, class_names(spark, data_dir))
+    export_csv(violations, f"{out_dir}/violations_csv")
+    return read_export_csv(spark, f"{out_dir}/violations_csv", violations.schema)

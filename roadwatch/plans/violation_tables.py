@@ -138,3 +138,11 @@ def hotspot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_violations(spark, data_dir)
     hot = hotspots.zscore_hotspots(counts.count_by_grid_cell(cleaned))
     return hotspots.hotspot_locations(cleaned, hot)
+
+
+def weekly_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.weekly_severity_trend(cleaned_violations(spark, data_dir))
+
+
+def repeat_offender_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.repeat_offender_locations(cleaned_violations(spark, data_dir), 20)

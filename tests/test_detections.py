@@ -145,3 +145,17 @@ def test_images_decode_to_bgr_and_detection_skips_broken_frames(spark, tmp_path)
     assert rows["green.png"]["boxes"][0]["confidence"] == 1.0
     violations = D.detected_violations(found, _labels(spark)).collect()
     assert [r["media_id"].rsplit("/", 1)[-1] for r in violations] == ["green.png"]
+
+
+def test_detect_media_violations_over_stored_frames(spark, small_dir, scratch):
+    from roadwatch.plans.detection_jobs import detect_media_violations, frame_inventory
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    out = detect_media_violations(spark, small_dir, _StubDetector, scratch)
+    valid = frame_inventory(spark, small_dir).where("is_valid")
+    # The stub finds one car per frame; cars above 0.4 green share become violations.
+    stored = spark.read.parquet(f"{scratch}/frame_detections")
+    assert stored.count() == valid.count()
+    expected = stored.where("boxes[0].confidence > 0.4").count()
+    assert out.count() == expected
+    assert set(r["violation_type"] for r in out.collect()) <= {"vehicle_detected"}

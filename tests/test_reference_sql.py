@@ -39,6 +39,8 @@ CASES = [
     (violation_tables.top_locations, "busiest_locations"),
     (violation_tables.top_n_locations, "ranked_busiest_locations"),
     (violation_tables.top_repeat_vehicles, "repeat_offender_vehicles"),
+    (violation_tables.weekly_severity_trend, "weekly_type_severity_counts"),
+    (violation_tables.repeat_offender_locations, "repeat_offender_sites"),
     (violation_tables.grid_stats, "grid_count_stats"),
     (violation_tables.zscore_hotspots, "zscore_hotspot_cells"),
     (violation_tables.hotspot_cells_by_type, "type_hotspot_cells"),

@@ -42,26 +42,27 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
-    Taken from ``spark.checkpoint.dir``.  When it is unset, a local session
-    gets a new temporary folder (and it becomes the checkpoint folder); any
-    other session must have it configured.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a local session gets a new temporary folder; any
+    other session must have it configured.  The context's checkpoint folder
+    is pointed at it too, so ``DataFrame.checkpoint`` writes there.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
+    sc = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not folder and sc.getCheckpointDir():
         # setCheckpointDir appends a unique child; its parent is the folder.
-        return current.rstrip("/").rsplit("/", 1)[0]
-    if not _is_local(spark):
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every "
-            "executor can reach before running jobs that keep state"
-        )
-    folder = tempfile.mkdtemp(prefix="roadwatch-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    return folder
+        folder = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    if not folder:
+        if not _is_local(spark):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every "
+                "executor can reach before running jobs that keep state"
+            )
+        folder = tempfile.mkdtemp(prefix="roadwatch-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

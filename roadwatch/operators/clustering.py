@@ -78,27 +78,35 @@ def refine_centers(points: DataFrame, centers, max_steps: int = 50, tol: float =
     return current
 
 
-def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100, persist: bool = True) -> list:
+def _persisted_features(df: DataFrame) -> DataFrame:
+    """Coordinates plus the feature vector, persisted once.
+
+    MLlib fits a cached frame without caching a copy of its own, and the
+    refinement steps read the same blocks; a lost block is recomputed from
+    the scan.
+    """
+    features = coordinate_features(df).select(*POINT, "features")
+    return features.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fit(features: DataFrame, k: int, seed: int, max_iter: int) -> list:
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(features)
+    centers = [tuple(map(float, c)) for c in model.clusterCenters()]
+    return refine_centers(features, centers)
+
+
+def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100) -> list:
     """Fit k-means and return the refined, renumbered centres as (lat, lon) pairs.
 
-    Raises ``ValueError`` on input with no points.  With ``persist`` the two
-    coordinate columns are kept for the fit and the refinement steps (a lost
-    block is recomputed from the scan); pass ``False`` when the caller has
-    already persisted ``df``.
+    Raises ``ValueError`` on input with no points.
     """
-    points = coordinate_points(df).select(*POINT)
-    if persist:
-        points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    features = _persisted_features(df)
     try:
-        if points.isEmpty():
+        if features.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")
-        features = coordinate_features(points)
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(features)
-        centers = [tuple(map(float, c)) for c in model.clusterCenters()]
-        return refine_centers(points, centers)
+        return _fit(features, k, seed, max_iter)
     finally:
-        if persist:
-            points.unpersist()
+        features.unpersist()
 
 
 def assign_clusters(df: DataFrame, centers) -> DataFrame:
@@ -129,23 +137,25 @@ def clustering_cost(df: DataFrame, centers) -> DataFrame:
     return coordinate_points(df).agg(F.sum(best).alias("cost"))
 
 
-def cost_by_k(df: DataFrame, ks=range(2, 9), seed: int = 1) -> DataFrame:
+def cost_by_k(df: DataFrame, ks=range(2, 9), seed: int = 1, max_iter: int = 100) -> DataFrame:
     """Within-cluster cost for each k, to choose the number of clusters.
 
     The fits share one persisted copy of the points and run as concurrent
     Spark jobs, each a sequence of small distributed aggregations.
     """
     spark = df.sparkSession
-    points = coordinate_points(df).select(*POINT).persist(StorageLevel.MEMORY_AND_DISK)
+    features = _persisted_features(df)
 
     def fit_cost(k: int):
-        centers = fit_clusters(points, k=k, seed=seed, persist=False)
-        cost = clustering_cost(points, centers).first()["cost"]
+        centers = _fit(features, k, seed, max_iter)
+        cost = clustering_cost(features, centers).first()["cost"]
         return int(k), float(cost or 0.0)
 
     try:
+        if features.isEmpty():
+            raise ValueError("k-means needs at least one point with coordinates")
         with ThreadPoolExecutor(max_workers=len(ks)) as pool:
             rows = list(pool.map(fit_cost, ks))
     finally:
-        points.unpersist()
+        features.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from roadwatch.config import shared_dir
 from roadwatch.operators.features import with_time_features
 
 
@@ -19,6 +20,7 @@ def pivot_pairs(pairs: DataFrame, key_name: str, hours: list[int] | None) -> Dat
     if hours is None:
         # Finding the observed hours (at most 24) needs a job of its own; the
         # grouped pairs are checkpointed first so the input is scanned once.
+        shared_dir(pairs.sparkSession)
         pairs = pairs.checkpoint(eager=True)
         hours = sorted(r[0] for r in pairs.select("Hour").distinct().collect() if r[0] is not None)
     wide = pairs.groupBy("ViolationType").pivot("Hour", hours).agg(F.sum("n"))

@@ -15,7 +15,7 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from roadwatch.operators.detections import valid_frames
 from roadwatch.schema import DETECTION_SCHEMA
@@ -79,29 +79,53 @@ def detect_objects(frames: DataFrame, make_detector: Callable[[], Detector]) ->
     return usable.mapInPandas(_detect_partition(make_detector), DETECTION_SCHEMA)
 
 
+def _area(b: np.ndarray) -> np.ndarray:
+    return (b[..., 2] - b[..., 0]) * (b[..., 3] - b[..., 1])
+
+
 def _nms(boxes: np.ndarray, scores: np.ndarray, iou: float) -> list[int]:
+    """Indices kept by greedy non-maximum suppression, best score first."""
     order = scores.argsort()[::-1]
     keep = []
     while order.size:
-        i = order[0]
+        i, rest = order[0], order[1:]
         keep.append(int(i))
-        xx1 = np.maximum(boxes[i, 0], boxes[order[1:], 0])
-        yy1 = np.maximum(boxes[i, 1], boxes[order[1:], 1])
-        xx2 = np.minimum(boxes[i, 2], boxes[order[1:], 2])
-        yy2 = np.minimum(boxes[i, 3], boxes[order[1:], 3])
+        xx1 = np.maximum(boxes[i, 0], boxes[rest, 0])
+        yy1 = np.maximum(boxes[i, 1], boxes[rest, 1])
+        xx2 = np.minimum(boxes[i, 2], boxes[rest, 2])
+        yy2 = np.minimum(boxes[i, 3], boxes[rest, 3])
         inter = np.clip(xx2 - xx1, 0, None) * np.clip(yy2 - yy1, 0, None)
-        area = lambda b: (b[..., 2] - b[..., 0]) * (b[..., 3] - b[..., 1])
-        union = area(boxes[i]) + area(boxes[order[1:]]) - inter
-        order = order[1:][inter / np.maximum(union, 1e-9) <= iou]
+        union = _area(boxes[i]) + _area(boxes[rest]) - inter
+        order = rest[inter / np.maximum(union, 1e-9) <= iou]
     return keep
 
 
+def decode_yolo_output(
+    pred: np.ndarray, width: int, height: int, size: int, min_conf: float, iou: float
+) -> list[Box]:
+    """Boxes from one YOLO-style output of shape [4 + classes, anchors]
+    (centre x, centre y, width, height in model pixels, then class scores),
+    scaled to a ``width`` x ``height`` frame, per class-agnostic NMS."""
+    rows = pred.T
+    scores = rows[:, 4:]
+    cls = scores.argmax(axis=1)
+    conf = scores[np.arange(len(cls)), cls]
+    mask = conf > min_conf
+    if not mask.any():
+        return []
+    cx, cy, bw, bh = (rows[mask, i] for i in range(4))
+    sx, sy = width / size, height / size
+    boxes = np.stack([(cx - bw / 2) * sx, (cy - bh / 2) * sy, (cx + bw / 2) * sx, (cy + bh / 2) * sy], axis=1)
+    kept_conf, kept_cls = conf[mask], cls[mask]
+    return [(int(kept_cls[i]), float(kept_conf[i]), *map(float, boxes[i])) for i in _nms(boxes, kept_conf, iou)]
+
+
 class OnnxYoloDetector:
     """An exported YOLOv8-style ONNX model (one output of shape
-    [1, 4 + classes, anchors], boxes as centre x, centre y, width, height).
+    [1, 4 + classes, anchors]).
 
-    Frames are resized to the square model input; boxes are scaled back to
-    frame pixels and filtered by confidence and non-maximum suppression.
+    Frames are resized (nearest neighbour) to the square model input and
+    converted BGR to RGB in [0, 1]; boxes are scaled back to frame pixels.
     """
 
     def __init__(self, model_path: str, size: int = 640, min_conf: float = 0.25, iou: float = 0.45):
@@ -123,16 +147,8 @@ class OnnxYoloDetector:
         out = []
         for frame in frames:
             h, w = frame.shape[:2]
-            pred = self.session.run(None, {self.input: self._prepare(frame)})[0][0].T
-            scores = pred[:, 4:]
-            cls = scores.argmax(axis=1)
-            conf = scores[np.arange(len(cls)), cls]
-            mask = conf > self.min_conf
-            cx, cy, bw, bh = (pred[mask, i] for i in range(4))
-            sx, sy = w / self.size, h / self.size
-            boxes = np.stack([(cx - bw / 2) * sx, (cy - bh / 2) * sy, (cx + bw / 2) * sx, (cy + bh / 2) * sy], axis=1)
-            keep = _nms(boxes, conf[mask], self.iou) if len(boxes) else []
-            out.append([(int(cls[mask][i]), float(conf[mask][i]), *map(float, boxes[i])) for i in keep])
+            pred = self.session.run(None, {self.input: self._prepare(frame)})[0][0]
+            out.append(decode_yolo_output(pred, w, h, self.size, self.min_conf, self.iou))
         return out
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadwatch.plans import cleaning_jobs, detection_jobs, exploration, violation_tables
 from roadwatch.plans.inputs import cleaned_violations
@@ -63,3 +64,30 @@ def test_cleaning_filters_reach_the_scan(spark, small_dir):
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0].split("PushedFilters: ")[1]
     for column in ("Timestamp", "ViolationType", "Latitude", "Longitude"):
         assert column in pushed
+
+
+def test_date_filters_prune_partitions_of_the_dated_table(spark, small_dir, scratch):
+    from roadwatch.operators import explore
+
+    cleaning_jobs.write_by_date(cleaned_violations(spark, small_dir), f"{scratch}/by_date")
+    stored = spark.read.parquet(f"{scratch}/by_date")
+    june = explore.filter_violations(stored, start="2024-06-01", end="2024-06-30", whole_end_day=True)
+    plan = _plan(june)
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: []" not in scan and "event_date" in scan.split("PartitionFilters: ")[1]
+    direct = explore.filter_violations(cleaned_violations(spark, small_dir), start="2024-06-01", end="2024-06-30",
+                                       whole_end_day=True)
+    assert june.count() == direct.count()
+    files = {row[0] for row in stored.select(F.input_file_name()).distinct().collect()}
+    assert all("event_date=" in f for f in files)
+
+
+def test_written_timestamps_are_micros(spark, small_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = cleaning_jobs.clean_violations(spark, small_dir)
+    path = out.inputFiles()[0].removeprefix("file://").removeprefix("file:")
+    schema = pq.read_schema(path if path.endswith(".parquet") else glob.glob(f"{path}/*.parquet")[0])
+    assert str(schema.field("Timestamp_clean").type) in ("timestamp[us, tz=UTC]", "timestamp[us]")

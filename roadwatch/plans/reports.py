@@ -4,8 +4,8 @@ Both scan the cleaned rows once into a compact base aggregate (one row per
 combination of the report's keys), write it to cut the lineage, and derive
 every report table from it.  The base is bounded by the key cardinalities
 (hours x weekdays x types x locations, or types x buckets x cells), not by
-the number of violations, so the fact table is read once however many tables
-are written.
+the number of violations, so one scan of the fact table serves every
+aggregate table.  Only the per-row k-means table scans the rows again.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadwatch.config import new_run_dir
 from roadwatch.functions.time import event_date
@@ -105,9 +105,62 @@ def merge_into(spark: SparkSession, current_path: str | None, updates: DataFrame
     return spark.read.parquet(out_path)
 
 
+class CurrentTable:
+    """One current cleaned record per ViolationID, kept as Parquet partitioned
+    by ``id_bucket``, a hash of the id.
+
+    A merge rewrites only the buckets its batch touches: those buckets are
+    read (partition pruning), merged with the batch, staged under
+    ``_staging``, and swapped in by a dynamic partition overwrite.  Other
+    buckets are not read or rewritten, so a merge costs the size of the
+    buckets it touches, not of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("ViolationID"), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return read_result(self.spark, self.path.rsplit("/", 1)[0], self.path.rsplit("/", 1)[1]) is not None
+
+    def merge(self, updates: DataFrame) -> None:
+        batch = updates.select(*CLEANED_COLUMNS).withColumn("id_bucket", self._bucket())
+        if not self.exists():
+            merged = dedup.latest_versions(batch).withColumn("id_bucket", self._bucket())
+            write_table(merged, self.path, partition_by=("id_bucket",))
+            return
+        touched = batch.select("id_bucket").distinct()
+        current = self.spark.read.parquet(self.path).join(touched, "id_bucket", "left_semi")
+        merged = dedup.merge_latest(current, batch).withColumn("id_bucket", self._bucket())
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        write_table(merged, staging, partition_by=("id_bucket",))
+        (
+            self.spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("id_bucket")
+            .parquet(self.path)
+        )
+        _remove(self.spark, staging)
+
+    def table(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).select(*CLEANED_COLUMNS)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created (a merge's staging copy)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def upsert_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{new_run_dir(spark, 'current')}/traffic_current"
-    return merge_into(spark, None, cleaned_violations(spark, data_dir), out)
+    """Merge the cleaned feed into a new current table and return it."""
+    table = CurrentTable(spark, f"{new_run_dir(spark, 'current')}/traffic_current")
+    table.merge(cleaned_violations(spark, data_dir))
+    return table.table()
 
 
 class IncrementalCleaner:

@@ -83,3 +83,26 @@ def test_duplicate_ids_count_versions_with_nan_and_null_equal(spark):
 def test_distinct_rows_keeps_corrections(spark):
     df = spark.createDataFrame(ROWS, CLEANED_SCHEMA)
     assert dedup.distinct_rows(df).count() == len(set(ROWS))
+
+
+def test_current_table_merges_touch_only_their_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from roadwatch.plans.cleaning_jobs import CurrentTable
+
+    table = CurrentTable(spark, f"{scratch}/current", buckets=8)
+    table.merge(spark.createDataFrame(ROWS[:6], CLEANED_SCHEMA))
+    before = {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/current")
+              .select("id_bucket", F.input_file_name()).distinct().collect()}
+    update = spark.createDataFrame(ROWS[6:], CLEANED_SCHEMA)
+    touched = {r[0] for r in update.select(F.pmod(F.xxhash64("ViolationID"), F.lit(8))).distinct().collect()}
+    table.merge(update)
+    after = {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/current")
+             .select("id_bucket", F.input_file_name()).distinct().collect()}
+    for bucket, path in before.items():
+        if bucket not in touched:
+            assert after[bucket] == path  # untouched bucket files are kept as they were
+    got = sorted(tuple(r) for r in table.table().collect())
+    assert got == sorted(_brute(ROWS))
+    table.merge(spark.createDataFrame(ROWS, CLEANED_SCHEMA))  # merging again changes nothing
+    assert sorted(tuple(r) for r in table.table().collect()) == got

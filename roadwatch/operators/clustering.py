@@ -1,11 +1,15 @@
 """K-means clusters of violation coordinates.
 
-MLlib fits the model (k-means|| start, distributed Lloyd iterations).  The
-fitted centres are then refined by further exact Lloyd steps until every
-centre is the mean of the points nearest to it, and renumbered by ascending
-latitude, then longitude, so results do not depend on partitioning.  The
-nearest-centre assignment is a JVM expression over the k centre literals;
-only the k centres ever reach the driver.
+The points are first folded into micro-cells of 10^-3 degrees (about 110 m):
+one row per occupied cell with its point count and the mean of its points.
+MLlib fits weighted k-means (k-means|| start, Lloyd iterations) on those
+centroids, whose number is bounded by the area covered, not by the number
+of violations; the weighted objective equals the point objective up to a
+constant.  Exact Lloyd steps over the individual points then refine the
+centres until each is the mean of the points nearest to it (a few passes
+from that start), and the centres are numbered by ascending latitude, then
+longitude.  The nearest-centre assignment is one JVM expression over the k
+centre literals; only the k centres ever reach the driver.
 """
 
 from __future__ import annotations
@@ -78,21 +82,53 @@ def refine_centers(points: DataFrame, centers, max_steps: int = 50, tol: float =
     return current
 
 
-def _persisted_features(df: DataFrame) -> DataFrame:
-    """Coordinates plus the feature vector, persisted once.
+def micro_cells(df: DataFrame, decimals: int = 3) -> DataFrame:
+    """Points folded per ``10**-decimals`` degree cell: ``w`` points with mean
+    ``Latitude``, ``Longitude`` and the feature vector of that mean.
 
-    MLlib fits a cached frame without caching a copy of its own, and the
-    refinement steps read the same blocks; a lost block is recomputed from
-    the scan.
+    A partial aggregation, so a hot cell is folded inside each task.
     """
-    features = coordinate_features(df).select(*POINT, "features")
-    return features.persist(StorageLevel.MEMORY_AND_DISK)
+    lat, lon = (F.col(c) for c in POINT)
+    cells = (
+        coordinate_points(df)
+        .groupBy(F.round(lat, decimals).alias("_a"), F.round(lon, decimals).alias("_b"))
+        .agg(F.count(F.lit(1)).cast("double").alias("w"), F.avg(lat).alias(POINT[0]), F.avg(lon).alias(POINT[1]))
+        .select(*POINT, "w")
+    )
+    return VectorAssembler(inputCols=list(POINT), outputCol="features").transform(cells)
+
 
+# Restarts per fit and k-means|| rounds per start.  Far-off points (swapped
+# or zeroed coordinates) trap single starts in poor optima; ten init rounds
+# and the best of five seeds reach the best cost reliably.
+RESTARTS = 5
+INIT_STEPS = 10
 
-def _fit(features: DataFrame, k: int, seed: int, max_iter: int) -> list:
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(features)
-    centers = [tuple(map(float, c)) for c in model.clusterCenters()]
-    return refine_centers(features, centers)
+
+def _fit_cells(cells: DataFrame, k: int, seed: int, max_iter: int):
+    # Tight convergence on the cells keeps the refinement passes over the
+    # points (each a full scan) to one or two.
+    kmeans = KMeans(
+        k=k, seed=seed, maxIter=max_iter, tol=1e-6, initSteps=INIT_STEPS,
+        featuresCol="features", weightCol="w",
+    )
+    model = kmeans.fit(cells)
+    return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
+
+
+def _fit_many(points: DataFrame, cells: DataFrame, ks, seed: int, max_iter: int) -> dict:
+    """Best-of-``RESTARTS`` centres per k (seeds ``seed`` onwards), fitted as concurrent jobs on the
+    cells (the weighted cost orders the fits like the point cost), then
+    refined on the points."""
+    tasks = [(k, seed + r) for k in ks for r in range(RESTARTS)]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 16)) as pool:
+        fits = list(pool.map(lambda t: (t[0], _fit_cells(cells, t[0], t[1], max_iter)), tasks))
+        best = {}
+        for k, (cost, centers) in fits:
+            if k not in best or cost < best[k][0]:
+                best[k] = (cost, centers)
+        refined = pool.map(lambda k: (k, refine_centers(points, best[k][1])), list(best))
+        return dict(refined)
 
 
 def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100) -> list:
@@ -100,13 +136,14 @@ def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100)
 
     Raises ``ValueError`` on input with no points.
     """
-    features = _persisted_features(df)
+    points = coordinate_points(df).select(*POINT)
+    cells = micro_cells(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if features.isEmpty():
+        if cells.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")
-        return _fit(features, k, seed, max_iter)
+        return _fit_many(points, cells, [k], seed, max_iter)[k]
     finally:
-        features.unpersist()
+        cells.unpersist()
 
 
 def assign_clusters(df: DataFrame, centers) -> DataFrame:
@@ -140,22 +177,19 @@ def clustering_cost(df: DataFrame, centers) -> DataFrame:
 def cost_by_k(df: DataFrame, ks=range(2, 9), seed: int = 1, max_iter: int = 100) -> DataFrame:
     """Within-cluster cost for each k, to choose the number of clusters.
 
-    The fits share one persisted copy of the points and run as concurrent
-    Spark jobs, each a sequence of small distributed aggregations.
+    All fits share one persisted copy of the micro-cells and run as
+    concurrent Spark jobs; refinement and cost passes read the points.
     """
     spark = df.sparkSession
-    features = _persisted_features(df)
-
-    def fit_cost(k: int):
-        centers = _fit(features, k, seed, max_iter)
-        cost = clustering_cost(features, centers).first()["cost"]
-        return int(k), float(cost or 0.0)
-
+    points = coordinate_points(df).select(*POINT)
+    cells = micro_cells(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if features.isEmpty():
+        if cells.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")
-        with ThreadPoolExecutor(max_workers=len(ks)) as pool:
-            rows = list(pool.map(fit_cost, ks))
+        centers = _fit_many(points, cells, list(ks), seed, max_iter)
+        with ThreadPoolExecutor(max_workers=len(centers)) as pool:
+            costs = dict(pool.map(lambda k: (k, clustering_cost(points, centers[k]).first()["cost"]), centers))
     finally:
-        features.unpersist()
+        cells.unpersist()
+    rows = [(int(k), float(costs[k] or 0.0)) for k in ks]
     return spark.createDataFrame(rows, "k int, cost double")

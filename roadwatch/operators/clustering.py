@@ -98,18 +98,18 @@ def micro_cells(df: DataFrame, decimals: int = 3) -> DataFrame:
     return VectorAssembler(inputCols=list(POINT), outputCol="features").transform(cells)
 
 
-# Restarts per fit and k-means|| rounds per start.  Far-off points (swapped
-# or zeroed coordinates) trap single starts in poor optima; ten init rounds
-# and the best of five seeds reach the best cost reliably.
-RESTARTS = 5
+# Starts per fit: k-means|| (ten rounds) and random starts alternate.
+# Far-off points (swapped or zeroed coordinates) trap single starts in poor
+# optima, and each start mode misses basins the other finds.
+INIT_MODES = ("k-means||", "random", "k-means||", "random", "k-means||", "random")
 INIT_STEPS = 10
 
 
-def _fit_cells(cells: DataFrame, k: int, seed: int, max_iter: int):
+def _fit_cells(cells: DataFrame, k: int, seed: int, max_iter: int, init_mode: str = "k-means||"):
     # Tight convergence on the cells keeps the refinement passes over the
     # points (each a full scan) to one or two.
     kmeans = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=1e-6, initSteps=INIT_STEPS,
+        k=k, seed=seed, maxIter=max_iter, tol=1e-6, initMode=init_mode, initSteps=INIT_STEPS,
         featuresCol="features", weightCol="w",
     )
     model = kmeans.fit(cells)
@@ -117,12 +117,13 @@ def _fit_cells(cells: DataFrame, k: int, seed: int, max_iter: int):
 
 
 def _fit_many(points: DataFrame, cells: DataFrame, ks, seed: int, max_iter: int) -> dict:
-    """Best-of-``RESTARTS`` centres per k (seeds ``seed`` onwards), fitted as concurrent jobs on the
+    """Best centres per k over the ``INIT_MODES`` starts (seeds ``seed``
+    onwards), fitted as concurrent jobs on the
     cells (the weighted cost orders the fits like the point cost), then
     refined on the points."""
-    tasks = [(k, seed + r) for k in ks for r in range(RESTARTS)]
+    tasks = [(k, seed + r, mode) for k in ks for r, mode in enumerate(INIT_MODES)]
     with ThreadPoolExecutor(max_workers=min(len(tasks), 16)) as pool:
-        fits = list(pool.map(lambda t: (t[0], _fit_cells(cells, t[0], t[1], max_iter)), tasks))
+        fits = list(pool.map(lambda t: (t[0], _fit_cells(cells, t[0], t[1], max_iter, t[2])), tasks))
         best = {}
         for k, (cost, centers) in fits:
             if k not in best or cost < best[k][0]:

@@ -61,3 +61,18 @@ def test_cost_by_k_is_a_real_fit_cost(spark):
     assert costs[4] < costs[3] < costs[2]
     brute = C.clustering_cost(df, C.fit_clusters(df, k=4)).first()["cost"]
     assert costs[4] == pytest.approx(brute, rel=1e-9)
+
+
+def test_cost_is_near_the_best_of_repeated_point_fits(spark, data_root):
+    from pyspark.ml.clustering import KMeans
+
+    from roadwatch.plans.inputs import cleaned_violations
+
+    points = C.coordinate_points(cleaned_violations(spark, f"{data_root}/sf0.001")).select(*C.POINT).cache()
+    features = C.coordinate_features(points)
+    for k in (2, 4):
+        best = min(
+            KMeans(k=k, seed=s, maxIter=100, tol=1e-6).fit(features).summary.trainingCost for s in range(1, 9)
+        )
+        ours = C.clustering_cost(points, C.fit_clusters(points, k=k)).first()["cost"]
+        assert ours <= 1.05 * best

@@ -129,13 +129,13 @@ class CurrentTable:
         batch = updates.select(*CLEANED_COLUMNS).withColumn("id_bucket", self._bucket())
         if not self.exists():
             merged = dedup.latest_versions(batch).withColumn("id_bucket", self._bucket())
-            write_table(merged, self.path, partition_by=("id_bucket",))
+            write_table(self._one_file_per_bucket(merged), self.path, partition_by=("id_bucket",))
             return
         touched = batch.select("id_bucket").distinct()
         current = self.spark.read.parquet(self.path).join(touched, "id_bucket", "left_semi")
         merged = dedup.merge_latest(current, batch).withColumn("id_bucket", self._bucket())
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        write_table(merged, staging, partition_by=("id_bucket",))
+        write_table(self._one_file_per_bucket(merged), staging, partition_by=("id_bucket",))
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
@@ -148,6 +148,12 @@ class CurrentTable:
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*CLEANED_COLUMNS)
 
+    @staticmethod
+    def _one_file_per_bucket(merged: DataFrame) -> DataFrame:
+        # Rows are one per id by now, so buckets are even; each is written
+        # by a single task instead of one small file per task and bucket.
+        return merged.repartition("id_bucket")
+
 
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created (a merge's staging copy)."""

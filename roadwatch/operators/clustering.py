@@ -2,6 +2,7 @@
 
 The points are first folded into micro-cells of 10^-3 degrees (about 110 m):
 one row per occupied cell with its point count and the mean of its points.
+Points that occupy few cells are told apart exactly instead.
 MLlib fits weighted k-means (k-means|| start, Lloyd iterations) on those
 centroids, whose number is bounded by the area covered, not by the number
 of violations; the weighted objective equals the point objective up to a
@@ -63,39 +64,59 @@ def _member_means(points: DataFrame, centers) -> list:
     return sorted((r["c"], r["a"], r["b"]) for r in means)
 
 
-def refine_centers(points: DataFrame, centers, max_steps: int = 50, tol: float = 1e-7) -> list:
+def _farthest_point(points: DataFrame, centers) -> tuple:
+    """The point farthest from its nearest centre, the smallest of equals."""
+    away = F.least(*(_sq_dist(c) for c in centers)) if len(centers) > 1 else _sq_dist(centers[0])
+    best = F.min_by(F.struct(*POINT), F.struct(-away, *POINT))
+    return tuple(points.agg(best.alias("p")).first()["p"])
+
+
+def refine_centers(points: DataFrame, centers, k: int | None = None, tol: float = 1e-7) -> list:
     """Lloyd steps until each centre equals the mean of its members.
 
-    Each step is one distributed aggregation returning at most k rows.
-    Empty clusters are dropped; the result is sorted by (Latitude, Longitude).
+    Each step is one distributed aggregation returning at most k rows.  A step
+    never raises the cost, so the steps end.  Where fewer than ``k`` centres are
+    left, because some had no members, the farthest point becomes a new one;
+    ``points`` must hold at least ``k`` distinct points.  The result is sorted by
+    (Latitude, Longitude).
     """
     current = sorted({(float(a), float(b)) for a, b in centers})
-    for _ in range(max_steps):
-        means = _member_means(points, current)
-        new = sorted((a, b) for _, a, b in means)
+    while True:
+        new = sorted((a, b) for _, a, b in _member_means(points, current))
+        if len(new) < (k or 0):
+            current = sorted({*new, _farthest_point(points, new)})
+            continue
         moved = len(new) != len(current) or max(
             max(abs(x - y) for x, y in zip(p, q)) for p, q in zip(new, current)
         ) > tol
         current = new
         if not moved:
-            break
-    return current
+            return current
+
+
+# With fewer occupied cells than this, the distinct points are fitted instead.
+MIN_CELLS = 1_000
 
 
-def micro_cells(df: DataFrame, decimals: int = 3) -> DataFrame:
-    """Points folded per ``10**-decimals`` degree cell: ``w`` points with mean
-    ``Latitude``, ``Longitude`` and the feature vector of that mean.
+def _folded(points: DataFrame, keys: list[Column]) -> DataFrame:
+    """Points folded per key: their number ``w``, mean and its feature vector.
 
-    A partial aggregation, so a hot cell is folded inside each task.
+    A partial aggregation, so a hot key is folded inside each task.
     """
-    lat, lon = (F.col(c) for c in POINT)
-    cells = (
-        coordinate_points(df)
-        .groupBy(F.round(lat, decimals).alias("_a"), F.round(lon, decimals).alias("_b"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w"), F.avg(lat).alias(POINT[0]), F.avg(lon).alias(POINT[1]))
-        .select(*POINT, "w")
-    )
-    return VectorAssembler(inputCols=list(POINT), outputCol="features").transform(cells)
+    groups = points.groupBy(*(key.alias(f"_{i}") for i, key in enumerate(keys)))
+    means = groups.agg(F.count(F.lit(1)).cast("double").alias("w"), *(F.avg(c).alias(c) for c in POINT))
+    return VectorAssembler(inputCols=list(POINT), outputCol="features").transform(means.select(*POINT, "w"))
+
+
+def fit_points(df: DataFrame, decimals: int = 3) -> DataFrame:
+    """What is fitted: the means of ``10**-decimals`` degree cells or, where the
+    points occupy few cells, every distinct point."""
+    points = coordinate_points(df)
+    cells = _folded(points, [F.round(F.col(c), decimals) for c in POINT]).persist(StorageLevel.MEMORY_AND_DISK)
+    if cells.count() >= MIN_CELLS:
+        return cells
+    cells.unpersist()
+    return _folded(points, [F.col(c) for c in POINT]).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # Starts per fit: k-means|| (ten rounds) and random starts alternate.
@@ -120,7 +141,13 @@ def _fit_many(points: DataFrame, cells: DataFrame, ks, seed: int, max_iter: int)
     """Best centres per k over the ``INIT_MODES`` starts (seeds ``seed``
     onwards), fitted as concurrent jobs on the
     cells (the weighted cost orders the fits like the point cost), then
-    refined on the points."""
+    refined on the points.  Where there are no more distinct points than
+    clusters, the points are the centres."""
+    few = [(float(r[0]), float(r[1])) for r in cells.select(*POINT).limit(max(ks) + 1).collect()]
+    exact = {k: sorted(few) for k in ks if len(few) <= k}
+    ks = [k for k in ks if k not in exact]
+    if not ks:
+        return exact
     tasks = [(k, seed + r, mode) for k in ks for r, mode in enumerate(INIT_MODES)]
     with ThreadPoolExecutor(max_workers=min(len(tasks), 16)) as pool:
         fits = list(pool.map(lambda t: (t[0], _fit_cells(cells, t[0], t[1], max_iter, t[2])), tasks))
@@ -128,8 +155,8 @@ def _fit_many(points: DataFrame, cells: DataFrame, ks, seed: int, max_iter: int)
         for k, (cost, centers) in fits:
             if k not in best or cost < best[k][0]:
                 best[k] = (cost, centers)
-        refined = pool.map(lambda k: (k, refine_centers(points, best[k][1])), list(best))
-        return dict(refined)
+        refined = pool.map(lambda k: (k, refine_centers(points, best[k][1], k)), list(best))
+        return exact | dict(refined)
 
 
 def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100) -> list:
@@ -138,7 +165,7 @@ def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100)
     Raises ``ValueError`` on input with no points.
     """
     points = coordinate_points(df).select(*POINT)
-    cells = micro_cells(points).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = fit_points(points)
     try:
         if cells.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")
@@ -183,7 +210,7 @@ def cost_by_k(df: DataFrame, ks=range(2, 9), seed: int = 1, max_iter: int = 100)
     """
     spark = df.sparkSession
     points = coordinate_points(df).select(*POINT)
-    cells = micro_cells(points).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = fit_points(points)
     try:
         if cells.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")

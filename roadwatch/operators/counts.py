@@ -105,9 +105,10 @@ def approx_distinct_vehicles_per_location(cleaned: DataFrame, lg_config_k: int =
     coupon lists (effectively exact), large ones as 2^14 registers (about
     0.8% relative standard error, so 5% is over six standard errors).
     Sketches merge map-side and travel in compact serialized form, so a hot
-    location costs one small sketch per task.
+    location costs one small sketch per task.  The sketch skips empty text, so
+    every id gets a first character.
     """
-    sketch = F.hll_sketch_agg("VehicleID", lg_config_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col("VehicleID")), lg_config_k)
     return cleaned.groupBy("LocationID").agg(
         F.hll_sketch_estimate(sketch).cast("bigint").alias("vehicles")
     )

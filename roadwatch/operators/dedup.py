@@ -7,7 +7,7 @@ rows is folded inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from roadwatch.schema import CLEANED_COLUMNS, RAW_COLUMNS
 
@@ -44,30 +44,15 @@ _TIE_BREAK = ("ViolationType", "Severity", "LocationID", "VehicleID", "Latitude"
 def latest_versions(cleaned: DataFrame) -> DataFrame:
     """One current record per ViolationID, the latest arrival winning.
 
-    Two aggregations.  The first picks, for each (id, received_at,
-    source_file, Timestamp_clean), the version with the smallest tie-break
-    values (NULL last) via ``min`` over a struct of (is-null flag, value)
-    pairs.  The second picks, per id, the greatest (received_at, source_file,
-    Timestamp_clean).  Both are commutative and associative, so merging in
-    any batch order gives the same table.
+    One shuffle: Spark keeps only the best row of each id before it, so an id
+    sent very often is cut down inside every task.  The order is total but for
+    equal rows, so merging in any batch order gives the same table.
     """
-    order_key = ["received_at", "source_file", "Timestamp_clean"]
-    tie = F.struct(
-        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in _TIE_BREAK],
-        F.col("Timestamp").alias("Timestamp"),
-    )
-    best_tie = cleaned.groupBy("ViolationID", *order_key).agg(F.min(tie).alias("t"))
-    ranked = F.struct(*[F.col(c) for c in order_key], F.col("t"))
-    best = best_tie.groupBy("ViolationID").agg(F.max(ranked).alias("b"))
-    cols = {
-        "ViolationID": F.col("ViolationID"),
-        "received_at": F.col("b.received_at"),
-        "source_file": F.col("b.source_file"),
-        "Timestamp_clean": F.col("b.Timestamp_clean"),
-        "Timestamp": F.col("b.t.Timestamp"),
-        **{c: F.col(f"b.t.{c}.v") for c in _TIE_BREAK},
-    }
-    return best.select(*[cols[c].alias(c) for c in CLEANED_COLUMNS])
+    newest = [F.col(c).desc_nulls_last() for c in ("received_at", "source_file", "Timestamp_clean")]
+    ties = [F.col(c).asc_nulls_last() for c in _TIE_BREAK]
+    order = Window.partitionBy("ViolationID").orderBy(*newest, *ties, F.col("Timestamp").asc_nulls_first())
+    ranked = cleaned.select(*CLEANED_COLUMNS, F.row_number().over(order).alias("_place"))
+    return ranked.where("_place = 1").select(*CLEANED_COLUMNS)
 
 
 def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:

@@ -2,9 +2,7 @@
 
 Detector output arrives as one row per (frame, run) with a list of boxes.
 Boxes are exploded to rows, labelled through the class table, and matched
-against rules; all of it is built-in expressions.  The class table is a
-detector's label list, bounded by the model, and is broadcast after its size
-is checked.
+against rules; all of it is built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 FRAME_KEY = ["media_id", "frame_idx"]
 RUN_KEY = ["media_id", "frame_idx", "run_at", "model_tag"]
 
-# A label table larger than this is joined with a shuffle instead of broadcast.
-MAX_BROADCAST_CLASSES = 100_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -46,13 +41,6 @@ def vehicle_rule(min_conf: float = 0.4) -> Rule:
 DEFAULT_RULES = (no_helmet_rule(), vehicle_rule())
 
 
-def _label_side(class_names: DataFrame) -> DataFrame:
-    labels = class_names.select("class_id", "label").dropDuplicates(["class_id"])
-    if class_names.limit(MAX_BROADCAST_CLASSES + 1).count() <= MAX_BROADCAST_CLASSES:
-        return F.broadcast(labels)
-    return labels
-
-
 def flatten_detections(detections: DataFrame, class_names: DataFrame) -> DataFrame:
     """One row per box with its position, label and double-widened values.
 
@@ -65,7 +53,7 @@ def flatten_detections(detections: DataFrame, class_names: DataFrame) -> DataFra
         F.col("b.class_id").alias("class_id"),
         *[F.col(f"b.{c}").cast("double").alias(c) for c in ("confidence", "x1", "y1", "x2", "y2")],
     )
-    joined = flat.join(_label_side(class_names), on="class_id", how="left")
+    joined = flat.join(class_names.select("class_id", "label").dropDuplicates(["class_id"]), on="class_id", how="left")
     return joined.select(
         *RUN_KEY, "box_idx", "class_id", "label", "confidence", "x1", "y1", "x2", "y2"
     )

@@ -69,15 +69,15 @@ def monthly_hotspots(cleaned: DataFrame, threshold: float = 2.0) -> DataFrame:
     return grouped_hotspots(df, ["Year", "Month"], threshold)
 
 
-def hotspot_locations(cleaned: DataFrame, hotspots: DataFrame, decimals: int = 2) -> DataFrame:
-    """Per hotspot cell, the LocationIDs its violations carry and their counts.
-
-    Rows are first reduced to (cell, location) counts, then matched to the
-    hotspot cells: the join sees grouped rows on both sides.
-    """
-    per_location = (
-        with_grid_cells(cleaned, decimals)
-        .groupBy(*CELL, "LocationID")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    return per_location.join(hotspots.select(*CELL), on=CELL, how="left_semi")
+def count_by_cell_and_location(cleaned: DataFrame, decimals: int = 2) -> DataFrame:
+    """Violations per grid cell and LocationID."""
+    cells = with_grid_cells(cleaned, decimals).groupBy(*CELL, "LocationID")
+    return cells.agg(F.count(F.lit(1)).alias("count"))
+
+
+def hotspot_locations(per_location: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Per hotspot cell, the LocationIDs its violations carry and their counts,
+    from the counts of :func:`count_by_cell_and_location`."""
+    per_cell = per_location.groupBy(*CELL).agg(F.sum("count").alias("count"))
+    hot = zscore_hotspots(per_cell, threshold)
+    return per_location.join(hot.select(*CELL), on=CELL, how="left_semi")

@@ -77,85 +77,3 @@ def detect_objects(frames: DataFrame, make_detector: Callable[[], Detector]) ->
     model_tag and the boxes the detector found."""
     usable = valid_frames(frames).select("media_id", "frame_idx", "image")
     return usable.mapInPandas(_detect_partition(make_detector), DETECTION_SCHEMA)
-
-
-def _area(b: np.ndarray) -> np.ndarray:
-    return (b[..., 2] - b[..., 0]) * (b[..., 3] - b[..., 1])
-
-
-def _nms(boxes: np.ndarray, scores: np.ndarray, iou: float) -> list[int]:
-    """Indices kept by greedy non-maximum suppression, best score first."""
-    order = scores.argsort()[::-1]
-    keep = []
-    while order.size:
-        i, rest = order[0], order[1:]
-        keep.append(int(i))
-        xx1 = np.maximum(boxes[i, 0], boxes[rest, 0])
-        yy1 = np.maximum(boxes[i, 1], boxes[rest, 1])
-        xx2 = np.minimum(boxes[i, 2], boxes[rest, 2])
-        yy2 = np.minimum(boxes[i, 3], boxes[rest, 3])
-        inter = np.clip(xx2 - xx1, 0, None) * np.clip(yy2 - yy1, 0, None)
-        union = _area(boxes[i]) + _area(boxes[rest]) - inter
-        order = rest[inter / np.maximum(union, 1e-9) <= iou]
-    return keep
-
-
-def decode_yolo_output(
-    pred: np.ndarray, width: int, height: int, size: int, min_conf: float, iou: float
-) -> list[Box]:
-    """Boxes from one YOLO-style output of shape [4 + classes, anchors]
-    (centre x, centre y, width, height in model pixels, then class scores),
-    scaled to a ``width`` x ``height`` frame, per class-agnostic NMS."""
-    rows = pred.T
-    scores = rows[:, 4:]
-    cls = scores.argmax(axis=1)
-    conf = scores[np.arange(len(cls)), cls]
-    mask = conf > min_conf
-    if not mask.any():
-        return []
-    cx, cy, bw, bh = (rows[mask, i] for i in range(4))
-    sx, sy = width / size, height / size
-    boxes = np.stack([(cx - bw / 2) * sx, (cy - bh / 2) * sy, (cx + bw / 2) * sx, (cy + bh / 2) * sy], axis=1)
-    kept_conf, kept_cls = conf[mask], cls[mask]
-    return [(int(kept_cls[i]), float(kept_conf[i]), *map(float, boxes[i])) for i in _nms(boxes, kept_conf, iou)]
-
-
-class OnnxYoloDetector:
-    """An exported YOLOv8-style ONNX model (one output of shape
-    [1, 4 + classes, anchors]).
-
-    Frames are resized (nearest neighbour) to the square model input and
-    converted BGR to RGB in [0, 1]; boxes are scaled back to frame pixels.
-    """
-
-    def __init__(self, model_path: str, size: int = 640, min_conf: float = 0.25, iou: float = 0.45):
-        import onnxruntime as ort
-
-        self.session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        self.input = self.session.get_inputs()[0].name
-        self.size, self.min_conf, self.iou = size, min_conf, iou
-        self.tag = f"onnx:{model_path.rsplit('/', 1)[-1]}"
-
-    def _prepare(self, frame: np.ndarray) -> np.ndarray:
-        h, w = frame.shape[:2]
-        rows = (np.arange(self.size) * h // self.size).clip(0, h - 1)
-        cols = (np.arange(self.size) * w // self.size).clip(0, w - 1)
-        rgb = frame[rows][:, cols][:, :, ::-1]
-        return (rgb.transpose(2, 0, 1).astype(np.float32) / 255.0)[None]
-
-    def __call__(self, frames):
-        out = []
-        for frame in frames:
-            h, w = frame.shape[:2]
-            pred = self.session.run(None, {self.input: self._prepare(frame)})[0][0]
-            out.append(decode_yolo_output(pred, w, h, self.size, self.min_conf, self.iou))
-        return out
-
-
-def onnx_detector_factory(model_path: str, **options) -> Callable[[], Detector]:
-    """A picklable factory that builds the ONNX detector inside each task."""
-
-    def make() -> Detector:
-        return OnnxYoloDetector(model_path, **options)
-
-    return make

@@ -34,18 +34,21 @@ def ranked_top_locations(location_counts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_repeat_vehicles(cleaned: DataFrame, n: int = 20) -> DataFrame:
-    """The n vehicles with the most cleaned violations, with distinct ids."""
-    per_vehicle = (
-        cleaned.where(F.col("VehicleID").isNotNull())
+    """The n vehicles with the most cleaned violations, with distinct ids.
+
+    Vehicles are ranked by their counts; ids are told apart for the n winners only.
+    """
+    per_vehicle = cleaned.where(F.col("VehicleID").isNotNull()).groupBy("VehicleID")
+    order = [F.col("violations").desc(), F.col("VehicleID").asc()]
+    top = per_vehicle.agg(F.count(F.lit(1)).alias("violations")).orderBy(*order).limit(n)
+    ids = (
+        cleaned.select("VehicleID", "ViolationID")
+        .join(F.broadcast(top.select("VehicleID")), on="VehicleID", how="left_semi")
         .groupBy("VehicleID")
-        .agg(
-            F.count(F.lit(1)).alias("violations"),
-            F.countDistinct("ViolationID").alias("distinct_ids"),
-        )
+        .agg(F.countDistinct("ViolationID").alias("distinct_ids"))
     )
-    order = [F.col("violations").desc(), F.col("VehicleID").asc()]
-    top = per_vehicle.orderBy(*order).limit(n)
-    return _with_rank(top, order).select("rank", "VehicleID", "violations", "distinct_ids")
+    ranked = top.join(ids, on="VehicleID").orderBy(*order)
+    return _with_rank(ranked, order).select("rank", "VehicleID", "violations", "distinct_ids")
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:

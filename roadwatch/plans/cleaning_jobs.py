@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadwatch.config import new_run_dir
 from roadwatch.functions.time import event_date
 from roadwatch.operators import cleaning, dedup, feed_quality
 from roadwatch.plans.inputs import cleaned_violations, raw_violations
-from roadwatch.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
-from roadwatch.sources.feed import read_result
-from roadwatch.sources.sinks import write_table
+from roadwatch.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, FEED_SCHEMA
+from roadwatch.sources.feed import read_result, read_violations_csv
+from roadwatch.sources.sinks import export_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -105,61 +106,64 @@ def merge_into(spark: SparkSession, current_path: str | None, updates: DataFrame
     return spark.read.parquet(out_path)
 
 
+def committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all finished writes ``run_id=...`` under ``folder``, none if it
+    is missing.
+
+    Each of these writes is one file, which appears whole or not at all.
+    """
+    found = read_result(spark, *folder.rsplit("/", 1), schema=f"{schema}, run_id string")
+    return spark.createDataFrame([], f"{schema}, run_id string") if found is None else found
+
+
 class CurrentTable:
-    """One current cleaned record per ViolationID, kept as Parquet partitioned
-    by ``id_bucket``, a hash of the id.
-
-    A merge rewrites only the buckets its batch touches: those buckets are
-    read (partition pruning), merged with the batch, staged under
-    ``_staging``, and swapped in by a dynamic partition overwrite.  Other
-    buckets are not read or rewritten, so a merge costs the size of the
-    buckets it touches, not of the table.
+    """One current cleaned record per ViolationID, kept as Parquet.
+
+    Ids are dealt into buckets by a hash.  A merge reads the buckets its batch
+    touches, writes their new content to a folder of its own and then commits by
+    adding one file, which names the buckets and the number of the version::
+
+        data/run_id=<id>/id_bucket=<n>/   buckets written by one merge
+        versions/run_id=<id>/             what the merge replaced; written last
+
+    Readers take every bucket from its latest version, so a merge that stops
+    anywhere leaves the table as it was and can simply be run again.  One merge
+    may run at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("ViolationID"), F.lit(self.buckets)).cast("int")
+    def _folders(self) -> dict[int, str]:
+        """Folder of the current content of each bucket."""
+        versions = committed(self.spark, f"{self.path}/versions", "version long, id_bucket int")
+        latest = versions.groupBy("id_bucket").agg(F.max_by("run_id", "version").alias("run_id"))
+        return {r["id_bucket"]: f"{self.path}/data/run_id={r['run_id']}/id_bucket={r['id_bucket']}" for r in latest.collect()}
 
-    def exists(self) -> bool:
-        return read_result(self.spark, self.path.rsplit("/", 1)[0], self.path.rsplit("/", 1)[1]) is not None
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = list(folders)
+        if not paths:
+            return self.spark.createDataFrame([], CLEANED_SCHEMA)
+        return self.spark.read.schema(CLEANED_SCHEMA).parquet(*paths)
 
     def merge(self, updates: DataFrame) -> None:
-        batch = updates.select(*CLEANED_COLUMNS).withColumn("id_bucket", self._bucket())
-        if not self.exists():
-            merged = dedup.latest_versions(batch).withColumn("id_bucket", self._bucket())
-            write_table(self._one_file_per_bucket(merged), self.path, partition_by=("id_bucket",))
+        bucket = F.pmod(F.xxhash64("ViolationID"), F.lit(self.buckets)).cast("int").alias("id_bucket")
+        touched = [r[0] for r in updates.select(bucket).distinct().collect()]
+        if not touched:
             return
-        touched = batch.select("id_bucket").distinct()
-        current = self.spark.read.parquet(self.path).join(touched, "id_bucket", "left_semi")
-        merged = dedup.merge_latest(current, batch).withColumn("id_bucket", self._bucket())
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        write_table(self._one_file_per_bucket(merged), staging, partition_by=("id_bucket",))
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("id_bucket")
-            .parquet(self.path)
-        )
-        _remove(self.spark, staging)
+        folders = self._folders()
+        current = self._read(folders[b] for b in touched if b in folders)
+        merged = dedup.merge_latest(current, updates).select("*", bucket)
+        run_id = uuid.uuid4().hex
+        # adaptive execution cuts large buckets into several writing tasks
+        write_table(merged.hint("rebalance", "id_bucket"), f"{self.path}/data/run_id={run_id}", ("id_bucket",))
+        versions = committed(self.spark, f"{self.path}/versions", "version long, id_bucket int")
+        version = (versions.agg(F.max("version")).first()[0] or 0) + 1
+        rows = self.spark.createDataFrame([(version, b) for b in touched], "version long, id_bucket int")
+        write_table(rows.coalesce(1), f"{self.path}/versions/run_id={run_id}")
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*CLEANED_COLUMNS)
-
-    @staticmethod
-    def _one_file_per_bucket(merged: DataFrame) -> DataFrame:
-        # Rows are one per id by now, so buckets are even; each is written
-        # by a single task instead of one small file per task and bucket.
-        return merged.repartition("id_bucket")
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created (a merge's staging copy)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        return self._read(self._folders().values())
 
 
 def upsert_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,34 +193,35 @@ class IncrementalCleaner:
         self.root = root.rstrip("/")
 
     def committed_files(self) -> DataFrame:
-        commits = read_result(self.spark, self.root, "_commits")
-        if commits is None:
-            return self.spark.createDataFrame([], "source_file string, run_id string")
-        return commits.select("source_file", F.col("run_id").cast("string"))
+        return committed(self.spark, f"{self.root}/_commits", "source_file string")
 
-    def run(self, raw: DataFrame) -> str:
-        """Clean and append the rows of uncommitted files; returns the run id."""
+    def run(self, raw: DataFrame) -> str | None:
+        """Clean and append the rows of uncommitted files; returns the run id, or
+        None when nothing is new."""
         run_id = uuid.uuid4().hex
         claim_path = f"{self.root}/_pending/run_id={run_id}"
-        new_files = (
-            raw.select("source_file").distinct()
-            .join(self.committed_files().select("source_file"), "source_file", "left_anti")
+        known = self.committed_files().select("source_file")
+        new_files = raw.groupBy("source_file").agg(
+            F.min("received_at").alias("first"), F.max("received_at").alias("last")
         )
-        write_table(new_files, claim_path)
+        write_table(new_files.join(known, "source_file", "left_anti"), claim_path)
         claimed = self.spark.read.parquet(claim_path)
-        rows = raw.join(claimed, "source_file", "left_semi")
+        n, first, last = claimed.agg(F.count("*"), F.min("first"), F.max("last")).first()
+        if not n:
+            return None
+        # as literals the bounds let the scan skip what arrived before
+        arrived = raw.where(F.col("received_at").between(F.lit(first), F.lit(last)))
+        rows = arrived.join(claimed.select("source_file"), "source_file", "left_semi").select(raw.columns)
         write_table(cleaning.clean_violations(rows), f"{self.root}/data/run_id={run_id}")
-        write_table(claimed, f"{self.root}/_commits/run_id={run_id}")
+        write_table(claimed.select("source_file").coalesce(1), f"{self.root}/_commits/run_id={run_id}")
         return run_id
 
     def table(self) -> DataFrame:
         """The cleaned rows of committed runs."""
-        data = read_result(self.spark, self.root, "data")
-        if data is None:
+        runs = [r[0] for r in self.committed_files().select("run_id").distinct().collect()]
+        if not runs:
             return self.spark.createDataFrame([], CLEANED_SCHEMA)
-        runs = self.committed_files().select("run_id").distinct()
-        data = data.withColumn("run_id", F.col("run_id").cast("string"))
-        return data.join(runs, "run_id", "left_semi").select(*CLEANED_COLUMNS)
+        return self.spark.read.schema(CLEANED_SCHEMA).parquet(*(f"{self.root}/data/run_id={run}" for run in runs))
 
 
 def incremental_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,3 +232,16 @@ def incremental_clean_violations(spark: SparkSession, data_dir: str) -> DataFram
     cleaner.run(raw)
     cleaner.run(raw)
     return cleaner.table()
+
+
+def clean_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed's own columns as CSV, read the files back with the fixed
+    schema, clean them and write the cleaned table.
+
+    CSV has no sign for empty text, which comes back as NULL.
+    """
+    run = new_run_dir(spark, "csv_feed")
+    export_csv(raw_violations(spark, data_dir).select(*FEED_SCHEMA.names), f"{run}/landing")
+    feed = read_violations_csv(spark, f"{run}/landing")
+    write_table(cleaning.clean_violations(feed), f"{run}/traffic_cleaned")
+    return spark.read.parquet(f"{run}/traffic_cleaned")

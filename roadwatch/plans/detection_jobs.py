@@ -10,8 +10,7 @@ from roadwatch.config import new_run_dir
 from roadwatch.operators import dedup, detections as D
 from roadwatch.operators.inference import Detector, detect_objects
 from roadwatch.plans.inputs import camera_media, class_names, detections, video_frames
-from roadwatch.sources.feed import read_export_csv
-from roadwatch.sources.sinks import export_csv
+from roadwatch.sources.sinks import export_csv, write_table
 
 
 def flatten_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +22,17 @@ def detected_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_violation_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detected violations over all stored frames, exported as CSV with a
-    header (also when nothing matches), and returned as exported."""
-    out = f"{new_run_dir(spark, 'detections')}/violations_csv"
-    violations = detected_violations(spark, data_dir)
-    export_csv(violations, out)
-    return read_export_csv(spark, out, violations.schema)
+    """Detected violations over all stored frames, written once as Parquet and
+    exported from there as CSV with a header (also when nothing matches);
+    returns the Parquet rows, which keep empty texts and line breaks."""
+    return _write_and_export(detected_violations(spark, data_dir), new_run_dir(spark, "detections"))
+
+
+def _write_and_export(violations: DataFrame, out_dir: str) -> DataFrame:
+    write_table(violations, f"{out_dir}/violations")
+    written = violations.sparkSession.read.schema(violations.schema).parquet(f"{out_dir}/violations")
+    export_csv(written, f"{out_dir}/violations_csv")
+    return written
 
 
 def box_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +76,4 @@ def detect_media_violations(
     found.write.mode("overwrite").parquet(f"{out_dir}/frame_detections")
     stored = spark.read.parquet(f"{out_dir}/frame_detections")
     violations = D.detected_violations(stored, class_names(spark, data_dir))
-    export_csv(violations, f"{out_dir}/violations_csv")
-    return read_export_csv(spark, f"{out_dir}/violations_csv", violations.schema)
+    return _write_and_export(violations, out_dir)

@@ -59,7 +59,7 @@ class Written:
         for name, (path, count_cols) in self.tables.items():
             df = spark.read.parquet(path)
             if count_cols:
-                total = F.sum(reduce(lambda a, b: a + b, [F.col(c) for c in count_cols]))
+                total = F.coalesce(F.sum(reduce(lambda a, b: a + b, [F.col(c) for c in count_cols])), F.lit(0))
             else:
                 total = F.lit(None)
             parts.append(

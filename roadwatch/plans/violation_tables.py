@@ -135,9 +135,9 @@ def monthly_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = cleaned_violations(spark, data_dir)
-    hot = hotspots.zscore_hotspots(counts.count_by_grid_cell(cleaned))
-    return hotspots.hotspot_locations(cleaned, hot)
+    counted = f"{new_run_dir(spark, 'hotspot_locations')}/cell_locations"
+    write_table(hotspots.count_by_cell_and_location(cleaned_violations(spark, data_dir)), counted)
+    return hotspots.hotspot_locations(spark.read.parquet(counted))
 
 
 def weekly_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadwatch.schema import CSV_TIMESTAMP_FORMAT, FEED_SCHEMA, RAW_SCHEMA
 
@@ -27,16 +27,20 @@ def read_violations_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns bind by position to the fixed schema; empty fields and unparsable
     numbers become NULL, short rows are padded and extra fields ignored.
-    Text is not trimmed.
+    Text is not trimmed; quoted text may hold line breaks and doubled quotes.
     """
-    return (
+    read = (
         spark.read.schema(FEED_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    texts = [f.name for f in FEED_SCHEMA if f.dataType.simpleString() == "string"]
+    return read.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
@@ -44,10 +48,14 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_result(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """A stored result table, or ``None`` when it was never written."""
+def read_result(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """A stored result table, or ``None`` when it was never written.
+
+    With a ``schema`` a folder that a stopped write left without data reads as empty.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+        return reader.parquet(f"{root.rstrip('/')}/{name}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
             return None

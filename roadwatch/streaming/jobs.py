@@ -80,52 +80,23 @@ def grid_counts(raw_stream: DataFrame) -> DataFrame:
 
 
 def windowed_counts(raw_stream: DataFrame, window: str = "1 hour", lateness: str = "1 day") -> DataFrame:
-    """Violations per event-time window, dropping records that arrive too late.
+    """Running violations per event-time window, without records that came too late.
 
-    The watermark trails the latest event time seen by ``lateness``.  As
-    Spark applies it, a record is dropped when its event time is older than
-    the watermark reached by the previous micro-batch, and a window's state
-    is released once the watermark passes its end.
+    A record is late if it was received more than ``lateness`` after the event.
+    Each record is judged by its own two times, so neither the split of the feed
+    into files and batches nor events dated ahead of their arrival change the
+    result.  The state is one row per window, which needs no release.
     """
-    cleaned = clean_violations(raw_stream).withWatermark("Timestamp_clean", lateness)
+    on_time = F.col("Timestamp_clean") >= F.col("received_at") - F.expr(f"INTERVAL {lateness}")
     return (
-        cleaned.groupBy(F.window("Timestamp_clean", window).alias("w"))
+        clean_violations(raw_stream)
+        .where(on_time)
+        .groupBy(F.window("Timestamp_clean", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "count",
-        )
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     )
 
 
-def start_window_counts(counts: DataFrame, log_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append each batch's updated windows, tagged with the batch id, to ``log_path``.
-
-    The current count of a window is its row from the latest batch; see
-    :func:`current_window_counts`.  Re-running a batch rewrites its own folder.
-    """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("batch_id", F.lit(batch_id)), f"{log_path}/batch={batch_id}")
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append)
-    )
-    return _trigger(writer, once).start()
-
-
-def current_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Latest count per window from the batch log."""
-    log = spark.read.parquet(log_path)
-    best = log.groupBy("window_start", "window_end").agg(
-        F.max(F.struct("batch_id", "count")).alias("b")
-    )
-    return best.select("window_start", "window_end", F.col("b.count").alias("count"))
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
@@ -133,7 +104,7 @@ def _run(query: StreamingQuery) -> None:
 def stream_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_for_jobs(spark)
     run = new_run_dir(spark, "stream_clean")
-    _run(start_clean_stream(feed_stream(spark, table_glob(data_dir, "violation_records"), 1),
+    _run(start_clean_stream(feed_stream(spark, table_glob(data_dir, "violation_records")),
                             f"{run}/cleaned", f"{run}/_checkpoint"))
     return spark.read.parquet(f"{run}/cleaned")
 
@@ -141,7 +112,7 @@ def stream_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_for_jobs(spark)
     run = new_run_dir(spark, "stream_hourly")
-    counts = hourly_counts(feed_stream(spark, table_glob(data_dir, "violation_records"), 1))
+    counts = hourly_counts(feed_stream(spark, table_glob(data_dir, "violation_records")))
     _run(start_running_counts(counts, f"{run}/hourly", f"{run}/_checkpoint"))
     return spark.read.parquet(f"{run}/hourly")
 
@@ -149,7 +120,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_for_jobs(spark)
     run = new_run_dir(spark, "stream_grid")
-    counts = grid_counts(feed_stream(spark, table_glob(data_dir, "violation_records"), 1))
+    counts = grid_counts(feed_stream(spark, table_glob(data_dir, "violation_records")))
     _run(start_running_counts(counts, f"{run}/grid", f"{run}/_checkpoint"))
     return spark.read.parquet(f"{run}/grid")
 
@@ -157,14 +128,14 @@ def stream_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_for_jobs(spark)
     run = new_run_dir(spark, "stream_windows")
-    counts = windowed_counts(feed_stream(spark, table_glob(data_dir, "violation_records"), 1))
-    _run(start_window_counts(counts, f"{run}/windows", f"{run}/_checkpoint"))
-    return current_window_counts(spark, f"{run}/windows")
+    counts = windowed_counts(feed_stream(spark, table_glob(data_dir, "violation_records")))
+    _run(start_running_counts(counts, f"{run}/windows", f"{run}/_checkpoint"))
+    return spark.read.parquet(f"{run}/windows")
 
 
 def stream_detected_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_for_jobs(spark)
     run = new_run_dir(spark, "stream_detections")
-    stream = detection_stream(spark, table_glob(data_dir, "frame_detections"), 1)
+    stream = detection_stream(spark, table_glob(data_dir, "frame_detections"))
     _run(start_detection_stream(stream, class_names(spark, data_dir), f"{run}/violations", f"{run}/_checkpoint"))
     return spark.read.parquet(f"{run}/violations")

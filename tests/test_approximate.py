@@ -33,3 +33,10 @@ def test_delay_quantiles_within_rank_error(spark, data_root):
             assert v in set(d)
             below, at_most = np.searchsorted(d, v, "left"), np.searchsorted(d, v, "right")
             assert below - 0.01 * n <= q * n <= at_most + 0.01 * n
+
+
+def test_an_empty_vehicle_id_counts(spark):
+    from roadwatch.operators.counts import approx_distinct_vehicles_per_location
+
+    df = spark.createDataFrame([("L1", ""), ("L1", "VH1"), ("L1", None)], "LocationID string, VehicleID string")
+    assert approx_distinct_vehicles_per_location(df).first()["vehicles"] == 2

@@ -76,3 +76,11 @@ def test_cost_is_near_the_best_of_repeated_point_fits(spark, data_root):
         )
         ours = C.clustering_cost(points, C.fit_clusters(points, k=k)).first()["cost"]
         assert ours <= 1.05 * best
+
+
+def test_dense_points_keep_their_own_centres(spark):
+    """Points closer together than a grid cell, and one repeated point."""
+    near = [(17.0 + i * 1e-5, 78.0) for i in range(5)]
+    for points, centres in (([near[0]] * 9, 1), (near[:2] + [(18.0, 78.0), (18.00001, 78.0)], 4), (near, 4)):
+        df = spark.createDataFrame(points * 3, "Latitude double, Longitude double")
+        assert len(C.fit_clusters(df, k=4)) == centres

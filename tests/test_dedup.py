@@ -92,17 +92,32 @@ def test_current_table_merges_touch_only_their_buckets(spark, scratch):
 
     table = CurrentTable(spark, f"{scratch}/current", buckets=8)
     table.merge(spark.createDataFrame(ROWS[:6], CLEANED_SCHEMA))
-    before = {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/current")
-              .select("id_bucket", F.input_file_name()).distinct().collect()}
+    before = table._folders()
     update = spark.createDataFrame(ROWS[6:], CLEANED_SCHEMA)
     touched = {r[0] for r in update.select(F.pmod(F.xxhash64("ViolationID"), F.lit(8))).distinct().collect()}
     table.merge(update)
-    after = {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/current")
-             .select("id_bucket", F.input_file_name()).distinct().collect()}
-    for bucket, path in before.items():
-        if bucket not in touched:
-            assert after[bucket] == path  # untouched bucket files are kept as they were
+    after = table._folders()
+    assert all(after[bucket] == path for bucket, path in before.items() if bucket not in touched)
     got = sorted(tuple(r) for r in table.table().collect())
     assert got == sorted(_brute(ROWS))
     table.merge(spark.createDataFrame(ROWS, CLEANED_SCHEMA))  # merging again changes nothing
     assert sorted(tuple(r) for r in table.table().collect()) == got
+
+
+def test_a_merge_that_stopped_leaves_the_current_table_as_it_was(spark, scratch):
+    from pathlib import Path
+
+    from roadwatch.plans.cleaning_jobs import CurrentTable
+
+    # what writes that stopped in their first task leave behind
+    for folder in ("data/run_id=a/_temporary", "versions/run_id=a/_temporary", "versions/_temporary"):
+        Path(f"{scratch}/current/{folder}").mkdir(parents=True)
+    table = CurrentTable(spark, f"{scratch}/current", buckets=8)
+    assert table.table().count() == 0
+    table.merge(spark.createDataFrame(ROWS[:6], CLEANED_SCHEMA))
+    # a merge that wrote its data but never committed
+    spark.createDataFrame(ROWS, CLEANED_SCHEMA).selectExpr("*", "0 AS id_bucket").write.partitionBy(
+        "id_bucket").parquet(f"{scratch}/current/data/run_id=stopped")
+    assert sorted(tuple(r) for r in table.table().collect()) == sorted(_brute(ROWS[:6]))
+    table.merge(spark.createDataFrame(ROWS, CLEANED_SCHEMA))
+    assert sorted(tuple(r) for r in table.table().collect()) == sorted(_brute(ROWS))

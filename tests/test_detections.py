@@ -159,22 +159,3 @@ def test_detect_media_violations_over_stored_frames(spark, small_dir, scratch):
     expected = stored.where("boxes[0].confidence > 0.4").count()
     assert out.count() == expected
     assert set(r["violation_type"] for r in out.collect()) <= {"vehicle_detected"}
-
-
-def test_yolo_output_decoding():
-    from roadwatch.operators.inference import decode_yolo_output
-
-    # Made-up model output: 3 anchors, 2 classes, in 100 x 100 model pixels.
-    pred = np.array([
-        [50.0, 52.0, 10.0],   # centre x
-        [50.0, 50.0, 10.0],   # centre y
-        [20.0, 20.0, 4.0],    # width
-        [20.0, 20.0, 4.0],    # height
-        [0.9, 0.8, 0.1],      # class 0 score
-        [0.1, 0.1, 0.7],      # class 1 score
-    ])
-    boxes = decode_yolo_output(pred, width=200, height=100, size=100, min_conf=0.25, iou=0.45)
-    # The second anchor overlaps the first and is suppressed.
-    assert [(b[0], round(b[1], 2)) for b in boxes] == [(0, 0.9), (1, 0.7)]
-    assert boxes[0][2:] == (80.0, 40.0, 120.0, 60.0)
-    assert decode_yolo_output(pred, 200, 100, 100, min_conf=0.95, iou=0.45) == []

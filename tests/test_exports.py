@@ -53,3 +53,34 @@ def test_parquet_round_trip_and_missing_results(spark, scratch):
     write_table(df.limit(1), f"{scratch}/tables/t")  # a rewrite replaces the table
     assert read_result(spark, f"{scratch}/tables", "t").count() == 1
     assert read_result(spark, f"{scratch}/tables", "never_written") is None
+
+
+def test_csv_feed_comes_back_as_written_but_for_empty_text(spark, scratch):
+    from roadwatch.plans.cleaning_jobs import clean_csv_feed
+    from roadwatch.schema import RAW_SCHEMA
+
+    # made-up records with text that CSV has to quote
+    odd = ['a,b "c"', " x ", "back\\slash", "two\nlines", "crlf\r\nline", "\u00e9", "", None]
+    rows = [
+        (f"V{i}", text, "Speeding", "", "2024-01-10 10:05:00", text, 17.1 + i / 7, 78.0, None, "f")
+        for i, text in enumerate(odd)
+    ]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{scratch}/violation_records.parquet")
+    got = {r["ViolationID"]: r for r in clean_csv_feed(spark, scratch).collect()}
+    assert [got[f"V{i}"]["VehicleID"] for i in range(len(odd))] == [text or None for text in odd]
+    assert [got[f"V{i}"]["Latitude"] for i in range(len(odd))] == [r[6] for r in rows]
+    assert {r["Severity"] for r in got.values()} == {"Unknown"}
+
+
+def test_detection_export_returns_exact_rows(spark, scratch):
+    from roadwatch.plans.detection_jobs import _write_and_export
+
+    df = spark.createDataFrame([("a\nb", ""), ('"q"', None)], "x string, y string")
+    assert sorted(map(str, _write_and_export(df, scratch).collect())) == sorted(map(str, df.collect()))
+
+
+def test_preview_returns_a_few_rows_with_the_schema(spark):
+    from roadwatch.operators.ranking import preview
+
+    df = spark.range(9)
+    assert preview(df, 5).count() == 5 and preview(df, 50).count() == 9 and preview(df).schema == df.schema

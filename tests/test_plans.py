@@ -53,10 +53,10 @@ def test_no_python_evaluation(spark, small_dir, job):
         assert node not in plan
 
 
-def test_current_versions_use_aggregation_not_windows(spark, small_dir):
+def test_current_versions_take_one_shuffle_of_trimmed_groups(spark, small_dir):
     plan = _plan(cleaning_jobs.dedup.latest_versions(cleaned_violations(spark, small_dir)))
-    assert re.search(r"\bWindow \[", plan) is None
-    assert "partial_max" in plan and "partial_min" in plan
+    assert len(re.findall(r"\bExchange ", plan)) == 1
+    assert "WindowGroupLimit" in plan.split("Exchange ")[1]  # hot ids are cut down before it
 
 
 def test_cleaning_filters_reach_the_scan(spark, small_dir):

@@ -78,37 +78,32 @@ def test_running_counts_equal_batch_counts(spark, raw, scratch):
     assert _same_multiset(spark.read.parquet(table), counts.count_by_hour(cleaning.clean_violations(raw)))
 
 
-def _feed_rows(events):
-    return [
-        (f"V{i}", "VH1", "Speeding", "Low", ts, "L1", 17.0, 78.0, dt.datetime(2024, 2, 1), "f")
-        for i, ts in enumerate(events)
+def test_window_counts_leave_out_late_records_however_the_feed_is_split(spark, raw, scratch):
+    events = [  # (event, received)
+        ("2024-01-10 10:05:00", dt.datetime(2024, 1, 10, 10, 6)),
+        ("2024-01-10 10:45:00", dt.datetime(2024, 1, 11, 10, 45)),  # a day, not more
+        ("2024-01-01 10:30:00", dt.datetime(2024, 1, 10, 11, 0)),  # nine days late
+        ("2025-01-10 12:15:00", dt.datetime(2024, 1, 10, 12, 0)),  # dated ahead
+        ("2024-01-09 12:30:00", dt.datetime(2024, 1, 9, 12, 31)),
     ]
-
-
-def test_watermark_drops_only_late_records(spark, scratch):
-    landing = f"{scratch}/landing"
-    batches = [
-        ["2024-01-10 10:05:00", "2024-01-10 10:45:00"],
-        ["2024-01-10 11:15:00"],
-        ["2024-01-01 09:00:00", "2024-01-10 12:15:00"],  # the first is nine days late
-        ["2024-01-09 12:30:00"],  # late, but within the one-day lateness
-    ]
-    for i, events in enumerate(batches):
-        spark.createDataFrame(_feed_rows(events), RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/b{i}")
-        for j, f in enumerate(_landing_files(f"{scratch}/b{i}")):
-            os.makedirs(landing, exist_ok=True)
-            os.link(f, f"{landing}/b{i}-{j}.parquet")
-            os.utime(f"{landing}/b{i}-{j}.parquet", (1_000 + i, 1_000 + i))
-    log, ckpt = f"{scratch}/windows", f"{scratch}/ckpt"
-    q = jobs.start_window_counts(jobs.windowed_counts(feed_stream(spark, landing, 1), "1 hour", "1 day"), log, ckpt)
-    q.awaitTermination()
-    got = {r["window_start"]: r["count"] for r in jobs.current_window_counts(spark, log).collect()}
-    assert got == {
-        dt.datetime(2024, 1, 10, 10): 2,
-        dt.datetime(2024, 1, 10, 11): 1,
-        dt.datetime(2024, 1, 10, 12): 1,
-        dt.datetime(2024, 1, 9, 12): 1,
-    }
+    rows = [(f"V{i}", "VH1", "Speeding", "Low", at, "L1", 17.0, 78.0, got, "f") for i, (at, got) in enumerate(events)]
+    expected = {("2024-01-10 10:00:00", 2), ("2025-01-10 12:00:00", 1), ("2024-01-09 12:00:00", 1)}
+    for files in (1, 5):
+        landing, out = f"{scratch}/landing{files}", f"{scratch}/windows{files}"
+        spark.createDataFrame(rows, RAW_SCHEMA).repartition(files, "ViolationID").write.parquet(landing)
+        counts = jobs.windowed_counts(feed_stream(spark, landing, 1 if files > 1 else None))
+        jobs.start_running_counts(counts, out, f"{scratch}/ckpt{files}").awaitTermination()
+        got = spark.read.parquet(out).selectExpr("CAST(window_start AS string)", "count").collect()
+        assert set(map(tuple, got)) == expected
+
+
+def test_incremental_cleaning_ignores_what_a_first_stopped_run_left(spark, raw, scratch):
+    for folder in ("_commits/_temporary", "_commits/run_id=a/_temporary", "data/run_id=a/_temporary"):
+        os.makedirs(f"{scratch}/fresh/{folder}")
+    cleaner = IncrementalCleaner(spark, f"{scratch}/fresh")
+    assert cleaner.table().count() == 0
+    assert cleaner.run(raw) and cleaner.run(raw) is None
+    assert _same_multiset(cleaner.table(), cleaning.clean_violations(raw))
 
 
 def test_incremental_cleaning_survives_a_stopped_run(spark, raw, scratch):

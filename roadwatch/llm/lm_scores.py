@@ -2,63 +2,161 @@
 
 A word that follows another in at least ``MIN_COUNT`` places of the corpus scores
 the share of the first word's places it follows in; any other scores its own share
-of all words, times a penalty.  Both count tables are aggregated before they are
-shuffled, kept as files partitioned by the hash of the n-gram, and joined to the
-n-grams of the documents; the logarithms are summed per document.  Skewed n-grams
-are left to adaptive execution, which splits the document side of these joins.
+of all words, times a penalty.  Every text begins with a start mark, which its first
+word follows.
+
+Almost every word pair of a corpus is rare, so a row per pair would cost many times
+the text.  The documents are therefore packed in blocks.  Each block's distinct
+n-grams go, with their numbers, to the part of the count table that their hash
+names; that part adds them up, joins the sums to the n-grams asked for and returns
+them to the block, which sums the logarithms per document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import SPACE_PATTERN, stored
+from roadwatch.llm.common import stored
 
 MIN_COUNT = 2
 PENALTY = 0.4
+#: Words in a block of documents; a longer text has a block of its own.
+BLOCK_WORDS = 1 << 18
+#: N-grams that a part of the count table takes on average, at most, and the least
+#: number of parts.
+PART_NGRAMS = 1 << 22
+LEAST_PARTS = 256
+#: Number of the start mark in every block's vocabulary.
+START = 0
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def _pack(block_words: int):
+    """Blocks (ids, vocabulary, words) of documents (id, text).
+
+    ``vocabulary`` has the hashes of the distinct words, and ``words`` the place in it
+    of every word, each text behind a start mark.
+    """
+
+    def block(ids: pa.Array, numbers: _Numbers, parts: list) -> pa.RecordBatch:
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+        return pa.record_batch({
+            "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            "vocabulary": pa.array([hashes.view(np.int64)]),
+            "words": pa.array([np.concatenate(parts).astype(np.int32)]),
+        })
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.columns
+            first, numbers, parts, size = 0, _Numbers({b"": START}), [], 0
+            for at, text in enumerate(texts, 1):
+                words = (text.as_py() or b"").split()
+                parts += [[START], np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))]
+                size += len(words)
+                if size >= block_words or at == len(texts):
+                    yield block(ids[first:at], numbers, parts)
+                    first, numbers, parts, size = at, _Numbers({b"": START}), [], 0
 
+    return pack
 
-def _followed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row (id, before, word) per word, as 64-bit hashes; a text's first word
-    follows the empty word."""
-    text = F.coalesce(F.lower(text_col), F.lit(""))
-    words = F.transform(F.array_remove(F.split(text, SPACE_PATTERN), ""), lambda w: F.xxhash64(w))
-    hashed = docs.select(F.col(id_col).alias("id"), words.alias("words"))
-    before = F.slice(F.array_prepend("words", F.xxhash64(F.lit(""))), F.lit(1), F.size("words"))
-    pairs = F.arrays_zip(before.alias("before"), F.col("words").alias("word"))
-    return hashed.select("id", F.explode(pairs).alias("pair")).select("id", "pair.*")
 
+def _ngram_keys(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, start marks included, and of the pairs that end in each
+    word that is none."""
+    single = vocabulary.view(np.uint64)[words]
+    second = np.flatnonzero(words != START)
+    pairs = single[second - 1] * np.uint64(0x9E3779B97F4A7C15) + single[second]
+    return single, (pairs ^ pairs >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_words, score): the mean base-10 logarithm of the backoff scores.
 
-    Rows that repeat an id are scored as one document.  Texts that are null or hold
-    no word have no words and a null score.
+def _block_ngrams(parts: int):
+    """Rows (block, part, keys, times): a block's distinct n-grams in order of their
+    keys, cut where the leading bits name another part."""
+    borders = np.arange(1, parts, dtype=np.uint64) << np.uint64(64 - parts.bit_length() + 1)
+
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, vocabulary, words in zip(*batch.columns, strict=True):
+                found = _ngram_keys(vocabulary.values.to_numpy(), words.values.to_numpy())
+                keys, times = np.unique(np.concatenate(found), return_counts=True)
+                ends = pa.array(np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]]), pa.int32())
+                yield pa.record_batch({
+                    "block": pa.array(np.full(parts, block.as_py())),
+                    "part": pa.array(np.arange(parts, dtype=np.int32)),
+                    "keys": pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))),
+                    "times": pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
+                })
+
+    return ngrams
+
+
+def _count_part(asked: pa.Table) -> pa.Table:
+    """(block, part, counts): how often the corpus has each n-gram of each block."""
+    asked = asked.combine_chunks()
+    keys = asked["keys"].combine_chunks()
+    _, which = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+    counts = np.bincount(which, asked["times"].combine_chunks().flatten().to_numpy())[which].astype(np.float32)
+    ends = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())])
+    answers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(counts))
+    return pa.table({"block": asked["block"], "part": asked["part"], "counts": answers})
+
+
+def _score_block(total: int):
+    def scores(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, vocabulary, words = (block[c].combine_chunks().flatten() for c in ("ids", "vocabulary", "words"))
+        words = words.to_numpy()
+        single, pairs = _ngram_keys(vocabulary.to_numpy(), words)
+        _, which = np.unique(np.concatenate([single, pairs]), return_inverse=True)
+        counts = answers.sort_by("part")["counts"].combine_chunks().flatten().to_numpy().astype(np.float64)[which]
+        alone, together = counts[: len(single)], counts[len(single) :]
+        second = np.flatnonzero(words != START)
+        share = np.where(
+            together >= MIN_COUNT, together / alone[second - 1], PENALTY * alone[second] / total
+        )
+        text = np.cumsum(words == START)[second] - 1
+        n_words = np.bincount(text, minlength=len(ids))
+        logs = np.bincount(text, np.log10(share), minlength=len(ids))
+        mean = pa.array(logs / np.maximum(1, n_words), mask=n_words == 0)
+        return pa.table({"id": ids, "n_words": pa.array(n_words, pa.int64()), "score": mean})
+
+    return scores
+
+
+def score_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """(id, n_words, score), one row per row of ``docs``: the mean base-10 logarithm
+    of the backoff scores of its words, in lower case.
+
+    Texts that are null or hold no word have no words and a null score.  Every row
+    counts as a text of the corpus, also if it repeats another.
     """
-    followed = _followed(docs, id_col, text_col)
-    words = stored(followed.groupBy("word").agg(F.count("*").alias("n")), "lm-words")
-    total = max(1, words.agg(F.sum("n")).first()[0] or 1)
-    pairs = followed.groupBy("before", "word").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_COUNT)
-    pairs = stored(pairs, "lm-pairs")
-    places = stored(followed.groupBy("before").agg(F.count("*").alias("places")), "lm-places")
-    likely = pairs.join(places, "before").select("before", "word", F.log10(F.col("n") / F.col("places")).alias("seen"))
-    model = stored(likely, "lm-model")
-
-    held = stored(
-        followed.join(model, ["before", "word"], "left")
-        .groupBy("id", F.when(F.col("seen").isNull(), F.col("word")).alias("word"))
-        .agg(F.sum("seen").alias("seen"), F.count("*").alias("times")),
-        "lm-lookups",
+    id_type = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).cast("binary").alias("text"))
+    packed = texts.mapInArrow(_pack(block_words), f"ids array<{id_type}>, vocabulary array<long>, words array<int>")
+    blocks = stored(packed.select(F.monotonically_increasing_id().alias("block"), "*"), "lm-blocks")
+
+    total = blocks.agg(F.sum(F.size("words") - F.size("ids"))).first()[0] or 0
+    parts = max(LEAST_PARTS, 1 << (2 * total // PART_NGRAMS).bit_length())
+    asked = blocks.select("block", "vocabulary", "words").mapInArrow(
+        _block_ngrams(parts), "block long, part int, keys array<long>, times array<int>"
     )
-    unseen = held.filter("word IS NOT NULL").join(words, "word")
-    backed_off = F.col("times") * F.log10(F.lit(PENALTY) * F.col("n") / total)
-    parts = held.filter("word IS NULL").select("id", "times", "seen").union(unseen.select("id", "times", backed_off))
-    scored = parts.groupBy("id").agg(F.sum("times").alias("n_words"), F.sum("seen").alias("logs"))
-    every = docs.select(F.col(id_col).alias("id")).distinct()
-    joined = every.join(scored.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")), "left")
-    return joined.select(
-        F.col("id").alias(id_col),
-        F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        (F.col("logs") / F.col("n_words")).alias("score"),
+    counted = asked.groupBy("part").applyInArrow(_count_part, "block long, part int, counts array<float>")
+    scored = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        _score_block(total), f"id {id_type}, n_words long, score double"
     )
+    return scored.withColumnRenamed("id", id_col)

@@ -174,19 +174,22 @@ def test_quality_votes_and_languages_on_held_out_documents(spark, odd_docs):
     assert quality_votes.score_quality(odd_docs, labels.limit(0)).filter("score = 0.5").count() == odd_docs.count()
 
 
-def test_language_model_scores_match_plain_counts(spark, odd_docs):
+@pytest.mark.parametrize("block_words", [50, lm_scores.BLOCK_WORDS])
+def test_language_model_scores_match_plain_counts(spark, odd_docs, block_words):
     docs = odd_docs.filter("doc_id < 40 AND text <> 'a repeated id' OR doc_id > 899")
     texts = {r["doc_id"]: ["", *(r["text"] or "").lower().split()] for r in docs.collect()}
     words = Counter(w for t in texts.values() for w in t[1:])
     pairs = Counter(p for t in texts.values() for p in zip(t, t[1:], strict=False))
-    places = Counter(before for t in texts.values() for before in t[:-1])
-    for i, row in by_id(lm_scores.score_texts(docs)).items():
+    places = Counter(w for t in texts.values() for w in t)
+    for i, row in by_id(lm_scores.score_texts(docs, block_words=block_words)).items():
         logs = [
             math.log10(pairs[p] / places[p[0]] if pairs[p] >= 2 else 0.4 * words[p[1]] / words.total())
             for p in zip(texts[i], texts[i][1:], strict=False)
         ]
         assert row["n_words"] == len(logs)
         assert row["score"] == (pytest.approx(sum(logs) / len(logs)) if logs else None)
+    assert lm_scores.score_texts(odd_docs).count() == odd_docs.count()
+    assert lm_scores.score_texts(odd_docs.limit(0)).count() == 0
 
 
 def test_chats_keep_only_maximal_conversations(spark):

@@ -10,6 +10,10 @@ the text.  The documents are therefore packed in blocks.  Each block's distinct
 n-grams go, with their numbers, to the part of the count table that their hash
 names; that part adds them up, joins the sums to the n-grams asked for and returns
 them to the block, which sums the logarithms per document.
+
+An n-gram's key is the number of its part and 48 more bits of its hash.  As parts
+grow in number with the corpus, about one n-gram in a hundred million shares its key,
+whatever the size.
 """
 
 from __future__ import annotations
@@ -32,10 +36,24 @@ BLOCK_WORDS = 1 << 18
 #: number of parts.
 PART_NGRAMS = 1 << 22
 LEAST_PARTS = 256
+KEY_BYTES = 6
 #: Number of the start mark in every block's vocabulary.
 START = 0
 
 
+def _to_bytes(values: np.ndarray, width: int) -> bytes:
+    """Whole numbers as ``width`` bytes each: all lowest bytes, then all second ones
+    and so on, since high bytes are mostly zero and compress well side by side."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_bytes(data: pa.Scalar, width: int) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(width, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :width] = planes.T
+    return values.reshape(-1).view("<i8")
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 
@@ -56,7 +74,7 @@ def _pack(block_words: int):
         return pa.record_batch({
             "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             "vocabulary": pa.array([hashes.view(np.int64)]),
-            "words": pa.array([np.concatenate(parts).astype(np.int32)]),
+            "words": [_to_bytes(np.concatenate(parts), 4)],
         })
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +92,8 @@ def _pack(block_words: int):
     return pack
 
 
-def _ngram_keys(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all words, start marks included, and of the pairs that end in each
+def _ngram_hashes(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, start marks included, and of the pairs that end in each
     word that is none."""
     single = vocabulary.view(np.uint64)[words]
     second = np.flatnonzero(words != START)
@@ -85,20 +103,22 @@ def _ngram_keys(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray,
 
 def _block_ngrams(parts: int):
     """Rows (block, part, keys, times): a block's distinct n-grams in order of their
-    keys, cut where the leading bits name another part."""
-    borders = np.arange(1, parts, dtype=np.uint64) << np.uint64(64 - parts.bit_length() + 1)
+    hashes, cut where the leading bits name another part."""
+    part_bits = parts.bit_length() - 1
+    borders = np.arange(1, parts, dtype=np.uint64) << np.uint64(64 - part_bits)
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, vocabulary, words in zip(*batch.columns, strict=True):
-                found = _ngram_keys(vocabulary.values.to_numpy(), words.values.to_numpy())
-                keys, times = np.unique(np.concatenate(found), return_counts=True)
-                ends = pa.array(np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]]), pa.int32())
+                found = _ngram_hashes(vocabulary.values.to_numpy(), _from_bytes(words, 4))
+                hashes, times = np.unique(np.concatenate(found), return_counts=True)
+                cuts = np.searchsorted(hashes, borders)
+                keys = hashes << np.uint64(part_bits) >> np.uint64(64 - 8 * KEY_BYTES)
                 yield pa.record_batch({
                     "block": pa.array(np.full(parts, block.as_py())),
                     "part": pa.array(np.arange(parts, dtype=np.int32)),
-                    "keys": pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))),
-                    "times": pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
+                    "keys": [_to_bytes(k, KEY_BYTES) for k in np.split(keys, cuts)],
+                    "times": [_to_bytes(t, 4) for t in np.split(times, cuts)],
                 })
 
     return ngrams
@@ -106,22 +126,22 @@ def _block_ngrams(parts: int):
 
 def _count_part(asked: pa.Table) -> pa.Table:
     """(block, part, counts): how often the corpus has each n-gram of each block."""
-    asked = asked.combine_chunks()
-    keys = asked["keys"].combine_chunks()
-    _, which = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    counts = np.bincount(which, asked["times"].combine_chunks().flatten().to_numpy())[which].astype(np.float32)
-    ends = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())])
-    answers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(counts))
+    keys = [_from_bytes(k, KEY_BYTES) for k in asked["keys"]]
+    times = np.concatenate([_from_bytes(t, 4) for t in asked["times"]])
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(which, times)[which]
+    answers = np.split(counts, np.cumsum([len(k) for k in keys])[:-1])
+    answers = pa.array([_to_bytes(a, 8) for a in answers], pa.binary())
     return pa.table({"block": asked["block"], "part": asked["part"], "counts": answers})
 
 
 def _score_block(total: int):
     def scores(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, vocabulary, words = (block[c].combine_chunks().flatten() for c in ("ids", "vocabulary", "words"))
-        words = words.to_numpy()
-        single, pairs = _ngram_keys(vocabulary.to_numpy(), words)
+        ids, vocabulary = (block[c].combine_chunks().flatten() for c in ("ids", "vocabulary"))
+        words = _from_bytes(block["words"][0], 4)
+        single, pairs = _ngram_hashes(vocabulary.to_numpy(), words)
         _, which = np.unique(np.concatenate([single, pairs]), return_inverse=True)
-        counts = answers.sort_by("part")["counts"].combine_chunks().flatten().to_numpy().astype(np.float64)[which]
+        counts = np.concatenate([_from_bytes(c, 8) for c in answers.sort_by("part")["counts"]])[which]
         alone, together = counts[: len(single)], counts[len(single) :]
         second = np.flatnonzero(words != START)
         share = np.where(
@@ -147,15 +167,16 @@ def score_texts(
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).cast("binary").alias("text"))
-    packed = texts.mapInArrow(_pack(block_words), f"ids array<{id_type}>, vocabulary array<long>, words array<int>")
+    packed = texts.mapInArrow(_pack(block_words), f"ids array<{id_type}>, vocabulary array<long>, words binary")
     blocks = stored(packed.select(F.monotonically_increasing_id().alias("block"), "*"), "lm-blocks")
 
-    total = blocks.agg(F.sum(F.size("words") - F.size("ids"))).first()[0] or 0
+    total = blocks.agg(F.sum(F.octet_length("words") / 4 - F.size("ids"))).first()[0]
+    total = int(total or 0)
     parts = max(LEAST_PARTS, 1 << (2 * total // PART_NGRAMS).bit_length())
     asked = blocks.select("block", "vocabulary", "words").mapInArrow(
-        _block_ngrams(parts), "block long, part int, keys array<long>, times array<int>"
+        _block_ngrams(parts), "block long, part int, keys binary, times binary"
     )
-    counted = asked.groupBy("part").applyInArrow(_count_part, "block long, part int, counts array<float>")
+    counted = asked.groupBy("part").applyInArrow(_count_part, "block long, part int, counts binary")
     scored = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         _score_block(total), f"id {id_type}, n_words long, score double"
     )

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from roadwatch.llm.common import stored
 MIN_COUNT = 2
 PENALTY = 0.4
 #: Words in a block of documents; a longer text has a block of its own.
-BLOCK_WORDS = 1 << 18
+BLOCK_WORDS = 1 << 19
 #: N-grams that a part of the count table takes on average, at most, and the least
 #: number of parts.
 PART_NGRAMS = 1 << 22
@@ -42,13 +43,15 @@ START = 0
 
 
 def _to_bytes(values: np.ndarray, width: int) -> bytes:
-    """Whole numbers as ``width`` bytes each: all lowest bytes, then all second ones
-    and so on, since high bytes are mostly zero and compress well side by side."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """Whole numbers as ``width`` bytes each, compressed: all lowest bytes, then all
+    second ones and so on, since high bytes are much alike."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _from_bytes(data: pa.Scalar, width: int) -> np.ndarray:
-    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(width, -1)
+    plain = zstandard.ZstdDecompressor().decompress(data.as_py())
+    planes = np.frombuffer(plain, np.uint8).reshape(width, -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     values[:, :width] = planes.T
     return values.reshape(-1).view("<i8")
@@ -103,7 +106,8 @@ def _ngram_hashes(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray
 
 def _block_ngrams(parts: int):
     """Rows (block, part, keys, times): a block's distinct n-grams in order of their
-    hashes, cut where the leading bits name another part."""
+    hashes, cut where the leading bits name another part.  A key is given as the
+    difference from the one before."""
     part_bits = parts.bit_length() - 1
     borders = np.arange(1, parts, dtype=np.uint64) << np.uint64(64 - part_bits)
 
@@ -117,7 +121,7 @@ def _block_ngrams(parts: int):
                 yield pa.record_batch({
                     "block": pa.array(np.full(parts, block.as_py())),
                     "part": pa.array(np.arange(parts, dtype=np.int32)),
-                    "keys": [_to_bytes(k, KEY_BYTES) for k in np.split(keys, cuts)],
+                    "keys": [_to_bytes(np.diff(k, prepend=k[:1] * 0), KEY_BYTES) for k in np.split(keys, cuts)],
                     "times": [_to_bytes(t, 4) for t in np.split(times, cuts)],
                 })
 
@@ -126,7 +130,7 @@ def _block_ngrams(parts: int):
 
 def _count_part(asked: pa.Table) -> pa.Table:
     """(block, part, counts): how often the corpus has each n-gram of each block."""
-    keys = [_from_bytes(k, KEY_BYTES) for k in asked["keys"]]
+    keys = [np.cumsum(_from_bytes(k, KEY_BYTES)) for k in asked["keys"]]
     times = np.concatenate([_from_bytes(t, 4) for t in asked["times"]])
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.bincount(which, times)[which]

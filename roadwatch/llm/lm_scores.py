@@ -66,7 +66,7 @@ class _Numbers(dict):
 
 
 def _pack(block_words: int):
-    """Blocks (ids, vocabulary, words) of documents (id, text).
+    """Blocks (ids, vocabulary, words, n_words) of documents (id, text).
 
     ``vocabulary`` has the hashes of the distinct words, and ``words`` the place in it
     of every word, each text behind a start mark.
@@ -78,6 +78,7 @@ def _pack(block_words: int):
             "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             "vocabulary": pa.array([hashes.view(np.int64)]),
             "words": [_to_bytes(np.concatenate(parts), 4)],
+            "n_words": pa.array([sum(map(len, parts)) - len(ids)], pa.int64()),
         })
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,11 +172,10 @@ def score_texts(
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).cast("binary").alias("text"))
-    packed = texts.mapInArrow(_pack(block_words), f"ids array<{id_type}>, vocabulary array<long>, words binary")
+    packed = texts.mapInArrow(_pack(block_words), f"ids array<{id_type}>, vocabulary array<long>, words binary, n_words long")
     blocks = stored(packed.select(F.monotonically_increasing_id().alias("block"), "*"), "lm-blocks")
 
-    total = blocks.agg(F.sum(F.octet_length("words") / 4 - F.size("ids"))).first()[0]
-    total = int(total or 0)
+    total = blocks.agg(F.sum("n_words")).first()[0] or 0
     parts = max(LEAST_PARTS, 1 << (2 * total // PART_NGRAMS).bit_length())
     asked = blocks.select("block", "vocabulary", "words").mapInArrow(
         _block_ngrams(parts), "block long, part int, keys binary, times binary"

@@ -22,7 +22,7 @@ def pivot_pairs(pairs: DataFrame, key_name: str, hours: list[int] | None) -> Dat
         # grouped pairs are checkpointed first so the input is scanned once.
         shared_dir(pairs.sparkSession)
         pairs = pairs.checkpoint(eager=True)
-        hours = sorted(r[0] for r in pairs.select("Hour").distinct().collect() if r[0] is not None)
+        hours = sorted((r[0] for r in pairs.select("Hour").distinct().collect() if r[0] is not None), key=str)
     wide = pairs.groupBy("ViolationType").pivot("Hour", hours).agg(F.sum("n"))
     cells = [F.coalesce(F.col(str(h)), F.lit(0)).cast("bigint").alias(str(h)) for h in hours]
     return wide.select(F.col("ViolationType").alias(key_name), *cells)
@@ -39,7 +39,8 @@ def _pivot_hours(cleaned: DataFrame, key_name: str, hours: list[int] | None) ->
 
 def type_hour_crosstab(cleaned: DataFrame) -> DataFrame:
     """Stored cross-tab layout: key column ``ViolationType_Hour`` and one
-    zero-filled bigint column per hour that occurs anywhere in the input."""
+    zero-filled bigint column per hour that occurs anywhere in the input, in the
+    order of their names as text: 0, 1, 10, 11 and so on."""
     return _pivot_hours(cleaned, "ViolationType_Hour", None)
 
 

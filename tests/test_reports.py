@@ -30,4 +30,5 @@ def test_pattern_report_tables_can_be_read_back(spark, small_dir, scratch):
     assert len(top) <= 5
     wide = read_result(spark, scratch, "cross_tab_type_hour")
     assert wide.columns[0] == "ViolationType_Hour"
+    assert wide.columns[1:] == sorted(wide.columns[1:])
     assert sum(sum(r[1:]) for r in wide.collect()) == n

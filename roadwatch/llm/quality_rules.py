@@ -4,12 +4,15 @@ Each rule rejects a document when one of its shares (symbols, upper-case
 letters, repeated words, repeated lines) exceeds a cutoff.  The cutoffs are not
 set by hand: for every stratum, such as a language, and every rule, the
 labelled documents show how many good ones each cutoff of a fixed grid would
-reject.  A cutoff may be used only if an exact binomial test excludes that it
-rejects more than the allowed share of good documents.  The allowed share is
-split among the rules and the error level among all (stratum, rule) pairs.
-Within one pair the cutoffs are tested from the most lenient on, and since
-their counts only grow, the first that fails ends the sequence, so that it
-needs no further correction.
+reject.  The cutoffs of a stratum together bound a tolerance region.  Whatever
+the distribution of the shares, the part of all good documents outside the
+k-th largest values of some rules exceeds a given share with the probability
+that a binomial variable stays below the sum of the k (Tukey's statistically
+equivalent blocks).  This sum is dealt to the rules in turn, so that each may
+use the whole allowed share and only the error level is split, among the
+strata.  Where few good documents are labelled, the first rules alone get a
+cutoff: one needs 149 of them in a single stratum and 217 in each of four.
+Strata with fewer are left to the fixed rules.
 
 Everything runs as DataFrame expressions; the text is measured in one pass
 without a shuffle.
@@ -155,7 +158,8 @@ def risk_controlled_cutoffs(
 ) -> DataFrame:
     """(stratum, cutoffs) from rows (stratum, good, and a share per rule).
 
-    ``cutoffs`` maps a rule to its cutoff.  Of the cutoffs proven safe the one
+    ``cutoffs`` maps a rule to its cutoff; the first of ``rules`` needs the fewest
+    labelled documents.  Of the cutoffs proven safe the one
     with the largest difference between the shares of bad and of good documents
     rejected is taken, the most lenient of equals; a rule for which none is safe,
     or that rejects no more bad than good ones, is not in the map.
@@ -170,7 +174,10 @@ def risk_controlled_cutoffs(
     counted = stored(
         counted.agg(F.count_if(good).alias("n_good"), F.count_if(bad).alias("n_bad")), "quality-counts"
     )
-    tests = max(1, counted.select("stratum", "rule").distinct().count())
+    # strata in which no cutoff could ever be proven safe take no part of the error level
+    sizes = counted.filter(F.col("rule") == rules[0]).groupBy("stratum").agg(F.sum("n_good").alias("good"))
+    provable = binomial_tail(F.lit(0), F.col("good"), max_false_rejection) <= error_level
+    strata = max(1, sizes.filter(provable).count())
     rejected = F.col("exceeded") > F.col("at")
     tried = (
         counted.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS) - 1))))
@@ -182,11 +189,13 @@ def risk_controlled_cutoffs(
             F.sum(F.when(rejected, F.col("n_bad")).otherwise(0)).alias("bad_caught"),
         )
     )
-    safe = binomial_tail(F.col("good_lost"), F.col("good"), max_false_rejection / len(rules))
+    # the blocks are dealt in turn: this many others are gone when the rule may lose so many
+    turn = F.array_position(F.array(*map(F.lit, rules)), F.col("rule")) - 1
+    safe = binomial_tail(F.col("good_lost") * len(rules) + turn, F.col("good"), max_false_rejection)
     gain = F.try_divide("bad_caught", "bad") - F.try_divide("good_lost", "good")
     cutoff = F.get(F.array(*map(F.lit, CUTOFFS)), F.col("at"))
     return (
-        tried.filter((safe <= error_level / tests) & (gain > 0))
+        tried.filter((safe <= error_level / strata) & (gain > 0))
         .groupBy("stratum", "rule")
         .agg(F.max_by(cutoff, F.struct(gain, F.col("at"))).alias("cutoff"))
         .groupBy("stratum")

@@ -151,6 +151,26 @@ def test_quality_measures_and_cutoffs(spark, odd_docs):
         assert kept == (len(words) >= 50 and 100 * len(covered) <= 50 * len(words))
 
 
+def test_small_strata_get_a_cutoff_for_symbols(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 60) if i % 10 else prose(rng, 60).replace(" ", "# "), f"l{i % 4}") for i in range(1200)]
+    rows += [(i, prose(rng, 60).replace(" ", "# "), "rare") for i in range(1200, 1210)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("text").contains("#")).cast("int").alias("bad")).selectExpr("doc_id", "1 - bad AS quality")
+    judged = quality_rules.judge_quality(docs, labels, ["doc_id", "lang"]).select("row.*", "kept").collect()
+    assert all(r["kept"] == (r["lang"] == "rare" or r["doc_id"] % 10 > 0) for r in judged)
+
+
+def test_all_rules_together_keep_the_promise(spark):
+    # each of the four rules would reject another 3% of the good documents
+    rules = ["a", "b", "c", "d"]
+    rows = [("s", i % 2 == 0, *(0.5 if i // 2 % 100 in range(3 * k, 3 * k + 3) or i % 2 else 0.0 for k in range(4))) for i in range(8000)]
+    labelled = spark.createDataFrame(rows, "stratum string, good boolean, a double, b double, c double, d double")
+    [found] = quality_rules.risk_controlled_cutoffs(labelled, rules, 0.16).collect()
+    assert set(found["cutoffs"]) == set(rules)
+    assert quality_rules.risk_controlled_cutoffs(labelled, rules, 0.11).count() == 0
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(k, n) for n in (1, 10, 400, 3000) for k in range(0, max(1, n // 50))]
     found = spark.createDataFrame(cases, "k long, n long").select("k", "n", quality_rules.binomial_tail(F.col("k"), F.col("n"), 0.02).alias("p"))

@@ -6,7 +6,9 @@ to be the smallest usual alphabet that holds all its characters.  A candidate is
 reported if
 
 * a chi-squared test shows that its mix of digits, capitals, vowels and other
-  letters is not that of the document's ordinary text.  Short strings give the
+  letters is not that of the document's ordinary text, which is what lies outside
+  all candidates and known patterns.  Where little or nothing is left, the mix of
+  common prose stands in, so that a bare list of keys is found too.  Short strings give the
   test little power, so length counts by itself; over the candidates of one
   document the Benjamini-Hochberg rule holds the share of false reports down; and
 * it passes for random in its alphabet: chi-squared uniformity, Wald-Wolfowitz
@@ -53,6 +55,9 @@ FALSE_DISCOVERY = 0.001
 RANDOMNESS_LEVEL = 0.001
 #: Least share of a character class in ordinary text, so that one digit is no proof.
 LEAST_SHARE = 0.05
+#: Digits, capitals, vowels, other letters and ``+/_-`` in so many characters of
+#: common prose, which are added to those of the document.
+PROSE_COUNTS = (2, 6, 74, 116, 2)
 
 _DIGIT, _UPPER, _VOWEL, _LETTER, _OTHER = range(5)
 _CLASS = (
@@ -107,8 +112,9 @@ def _class_counts(text: str) -> list[int]:
 
 def _random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans of candidates outside ``taken`` that are random, not ordinary text."""
-    candidates = []
+    candidates, runs = [], []
     for match in CANDIDATE.finditer(text):
+        runs.append(("", *match.span()))
         if all(match.end() <= start or end <= match.start() for start, end in taken):
             body = match[0].rstrip("=")
             alphabet = next((a for a in ALPHABETS if set(body) <= set(a)), None)
@@ -116,9 +122,12 @@ def _random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int,
                 candidates.append((match.span(), body, alphabet))
     if not candidates:
         return []
-    ordinary = [sum(map(text.count, chars)) for chars in _CLASS_CHARACTERS]
-    total = max(1, sum(ordinary))
-    shares = [max(LEAST_SHARE, count / total) for count in ordinary]
+    known = [("", *span) for span in taken]
+    rest = redact_spans(text, sorted(runs + known), mask="")
+    ordinary = [
+        usual + sum(map(rest.count, chars)) for usual, chars in zip(PROSE_COUNTS, _CLASS_CHARACTERS, strict=True)
+    ]
+    shares = [max(LEAST_SHARE, count / sum(ordinary)) for count in ordinary]
     judged = []
     for span, body, alphabet in candidates:
         expected = [share / sum(shares) * len(body) for share in shares]

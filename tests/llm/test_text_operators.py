@@ -106,6 +106,16 @@ def test_secrets_and_their_masks(spark, odd_docs):
     assert clean.columns == odd_docs.columns and clean.filter("text IS NULL").count() == 2
 
 
+@pytest.mark.parametrize(("n_keys", "n_words"), [(1, 0), (5, 20), (100, 0), (100, 200)])
+def test_many_keys_do_not_hide_each_other(n_keys, n_words):
+    rng = random.Random(10)
+    characters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(characters, k=40)) for _ in range(n_keys)]  # made up for the test
+    text = "\n".join([prose(rng, n_words), *keys])
+    found = {text[start:end] for kind, start, end in secrets.find_secrets(text) if kind == "random"}
+    assert found <= set(keys) and len(found) >= 0.97 * n_keys
+
+
 def test_leaked_items_are_found_and_others_not(spark, odd_docs):
     rng = random.Random(4)
     items = [(i, prose(rng, 30)) for i in range(60)] + [(60, None), (61, ""), (62, None)]

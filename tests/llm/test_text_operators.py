@@ -233,6 +233,27 @@ def test_chats_keep_only_maximal_conversations(spark):
     assert chats.render_conversations(turns.limit(0)).count() == 0
 
 
+def test_long_conversations_are_spread_over_tasks_and_parts(spark):
+    # made-up turns: 2 is a snapshot of 1, 3 differs from it in its first turn only, 4 is a copy of 1
+    lengths = {1: 5000, 2: 3500, 3: 5000, 4: 5000, 5: 3, None: 2}
+    text = lambda i, k: f"turn {k}" + " of another" * (i in (3, 5) and k == 0) + " ?" * 2000 * (k == 40)
+    rows = [(i, k + (i or 0), "user", text(i, k)) for i, n in lengths.items() for k in range(n)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # several tasks share a conversation
+    try:
+        found = chats.render_conversations(turns, part_chars=1000).orderBy("conv_id", "part").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {(r["conv_id"], r["n_turns"], r["n_copies"]) for r in found} == {(1, 5000, 2), (3, 5000, 1)}
+    for i in (1, 3):
+        parts = [r for r in found if r["conv_id"] == i]
+        assert [r["part"] for r in parts] == list(range(len(parts))) and len(parts) > 100
+        assert all(len(r["rendered"]) < 1100 or " ? ?" in r["rendered"] for r in parts)
+        assert "".join(r["rendered"] for r in parts) == "".join(f"<|user|>\n{text(i, k)}\n<|end|>\n" for k in range(5000))
+
+
 def test_archives_give_back_every_page(spark):
     html = ["a" * 1000, "a" * 1000, "a" * 999, "a" * 999, "two\r\n\r\nparts é" * 200, "", None, "a" * 1000]
     pages = spark.createDataFrame([(i, "http://x.example/ y", h) for i, h in enumerate(html)], "page_id long, url string, html string")

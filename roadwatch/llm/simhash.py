@@ -144,6 +144,25 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return homes.join(copies, "anchor").filter(close).select("a", "b")
 
 
+def _groups(marked: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of near copies among rows (id, key, fingerprint).
+
+    The first table has the ``root`` of each fingerprint's group, the second the
+    ``first`` row of each root: that with the smallest id, then key; null ids last.
+    """
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min(first).alias("first")), "simhash-distinct")
+    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
+    groups = connected_components(links)
+    grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = stored(
+        grouped.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")),
+        "simhash-groups",
+    )
+    firsts = stored(grouped.groupBy("root").agg(F.min("first").alias("first")), "simhash-components")
+    return grouped.select("fingerprint", "root"), firsts
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -164,20 +183,9 @@ def near_duplicates(
         own.select("id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
         "simhash-fingerprints",
     )
-    distinct = stored(
-        marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash-distinct"
-    )
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
-    groups = connected_components(links)
-    grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = stored(
-        grouped.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")),
-        "simhash-groups",
-    )
-    smallest = stored(
-        grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-components"
-    )
-    named = stored(grouped.join(smallest, "root").select("fingerprint", "component_id"), "simhash-names")
+    grouped, firsts = _groups(marked.withColumn("key", F.lit(0)), max_distance)
+    named = grouped.join(firsts, "root").select("fingerprint", F.col("first.id").alias("component_id"))
+    named = stored(named, "simhash-names")
     return marked.join(named, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id"
     )
@@ -190,12 +198,24 @@ def keep_one_per_group(
     shingle_words: int = 3,
     max_distance: int = 2,
 ) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the document
-    with the smallest id stays, with all its columns.
+    """The rows of ``docs`` without near copies: of each group one row with the
+    smallest id stays, with all its columns.
 
-    Rows without an id can't be told apart from their copies by id and stay;
-    rows that repeat an id stay or go together.
+    Every row counts by itself, also if it repeats an id or has none; a row without
+    an id stays only if its whole group has none.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(stored(copies, "simhash-copies"), id_col, "left_anti").select(docs.columns)
+    # the rows are written with their keys, since reading ``docs`` again may number them anew
+    rows = stored(
+        docs.select(
+            F.struct(*(F.col(c) for c in docs.columns)).alias("row"), F.monotonically_increasing_id().alias("key")
+        ),
+        "simhash-rows",
+    )
+    row = F.col("row")
+    marked = stored(
+        rows.select(row[id_col].alias("id"), "key", fingerprint(row[text_col], shingle_words).alias("fingerprint")),
+        "simhash-fingerprints",
+    )
+    _, firsts = _groups(marked, max_distance)
+    copies = stored(marked.join(firsts.select("first.key"), "key", "left_anti").select("key"), "simhash-copies")
+    return rows.join(copies, "key", "left_anti").select("row.*")

@@ -70,6 +70,14 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.filter("doc_id IN (900, 901, 902)").count() == 1
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = (prose(random.Random(seed), 100) for seed in (11, 12, 13))
+    rows = [(1, one), (1, one), (1, two), (2, two), (None, two), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter(tuple(r) for r in simhash.keep_one_per_group(docs).collect())
+    assert kept == Counter([(1, one), (1, two), (None, three)])
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))

@@ -8,31 +8,46 @@ token fits behind another if merging their joined bytes yields just these two.
 The distinct words of a batch, sorted by their bytes, are the words of a trie in
 depth-first order: each word keeps the states of the bytes it shares with the
 one before and computes only the rest.
+
+Only distinct words pass through Python.  Cutting texts at their spaces, numbering
+the distinct pieces and laying the ids of the pieces end to end are Arrow
+operations over whole batches, and so is decoding.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 #: How byte-level BPE vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for text up to U+024F, whose numbers and white space are few enough to
+#: list; the standard library's patterns are several times as fast.
+LATIN_NUMBERS, LATIN_SPACES = "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+LATIN_SPLIT_PATTERN = (
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W_{LATIN_NUMBERS}]+| ?[{LATIN_NUMBERS}]+| ?(?:[^\w{LATIN_SPACES}]|_)+"
+    rf"|[{LATIN_SPACES}]+(?![^{LATIN_SPACES}])|[{LATIN_SPACES}]+"
+)
 #: Characters outside these ranges may be letters or numbers in one version of
 #: Unicode only; the tokenizer library's own splitter then decides.
 SETTLED = r"[^\x00-ԯ -⁯　-鿿가-힣]"
+#: Texts in which a space meets other white space, or that hold a NUL.  All others can be
+#: cut before each space without changing how the parts are cut into words.
+LOOSE = r" [\s\v\x{85}\pZ]|[\s\v\x{85}\pZ] |[\s\v\x{85}\pZ]\z|\x00"
 #: Encodings and pairs of tokens a Python worker remembers between batches.  These
 #: bound memory: what is not remembered is worked out again.
-CHUNKS_KEPT = 500_000
+PIECES_KEPT = 500_000
 PAIRS_KEPT = 500_000
 #: Characters of text encoded at a time within a batch.
 CHARS_AT_ONCE = 4_000_000
@@ -46,6 +61,18 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _ends(lengths: np.ndarray) -> pa.Array:
+    """Offsets of lists of these lengths laid end to end."""
+    return pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+
+
+def _spelled_out(lists: pa.ListArray, parts: pa.ListArray) -> pa.ListArray:
+    """Each list of numbers with the list that ``parts`` holds for every number in
+    its place."""
+    taken = parts.take(lists.values)
+    return pa.ListArray.from_arrays(taken.offsets.take(lists.offsets), taken.values)
+
+
 class ByteBPE:
     """Encoder and decoder of a byte-level BPE vocabulary file."""
 
@@ -61,21 +88,24 @@ class ByteBPE:
         # the merge that makes a token: its rank, and the token's second or first part
         self.made = {a + b: (rank, b) for (a, b), rank in self.ranks.items()}
         self.made_from = {a + b: (rank, a) for (a, b), rank in self.ranks.items()}
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        by_id = {i: token for token, i in self.ids.items()}
+        by_id |= {i: content.encode() for content, i in self.added.items()}
+        #: The bytes of every id, and nothing for one more.
+        self.tokens = [by_id.get(i, b"") for i in range(max(by_id) + 2)]
+        self.token_bytes = pa.array(self.tokens, pa.binary())
         self.fitting: dict[int, bool] = {}  # by the two ids
+        self._forget_pieces()
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_latin = re.compile(LATIN_SPLIT_PATTERN).findall
+        self._is_latin = re.compile(r"[\x00-\u024f]*").fullmatch
         contents = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
         self._cut_added = regex.compile(f"({contents})").split
-        self._loose = regex.compile(r" \s|\s |\s\Z").search
         self._unsettled = regex.compile(SETTLED).search
         self._library_split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
 
-    @cached_property
-    def tokens(self) -> list[bytes]:
-        """The bytes of every id."""
-        by_id = {i: token for token, i in self.ids.items()}
-        by_id |= {i: content.encode() for content, i in self.added.items()}
-        return [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+    def _forget_pieces(self) -> None:
+        self.pieces: dict[str, int] = {}  # place of each piece's ids in piece_ids
+        self.piece_ids = pa.array([], pa.list_(pa.int32()))
 
     def _fits(self, before: bytes, token: bytes) -> bool:
         """Whether ``token`` stays whole behind ``before``: no merge across their
@@ -100,7 +130,7 @@ class ByteBPE:
             else:
                 return True
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Encodings of distinct words, found in depth-first order of their trie."""
         if len(self.fitting) > PAIRS_KEPT:
             self.fitting.clear()
@@ -135,52 +165,87 @@ class ByteBPE:
             while end:
                 found.append(last[end - 1])
                 end -= len(tokens[found[-1]])
-            encodings[text] = tuple(found[::-1])
+            found.reverse()
+            encodings[text] = found
             previous = word
         return encodings
 
-    def _chunks(self, text: str) -> list[str]:
-        """Parts of a text that are cut into words independently of each other:
-        each single space starts one.  Added tokens, and texts in which spaces
-        meet other white space, are taken as a whole."""
-        if " " not in text or self._loose(text) or any(content in text for content in self.added):
-            return [text] if text else []
-        first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)] if first else list(map(" ".__add__, others))
-
-    def _words(self, chunk: str) -> list[str]:
-        """The words of a text or chunk; added tokens stay whole."""
-        settled = chunk.isascii() or not self._unsettled(chunk)
-        if settled and chunk[chunk[0] == " " :].isalpha():
-            return [chunk]
+    def _words(self, piece: str) -> list[str]:
+        """The words of a text or piece; added tokens stay whole."""
+        if piece[piece[:1] == " " :].isalpha() and (piece.isascii() or not self._unsettled(piece)):
+            return [piece]
         words = []
-        for part in self._cut_added(chunk) if self.added else [chunk]:
+        for part in self._cut_added(piece) if self.added else [piece]:
             if part in self.added:
                 words.append(part)
-            elif settled:
+            elif self._is_latin(part):
+                words += self._split_latin(part)
+            elif not self._unsettled(part):
                 words += self._split(part)
-            elif part:
+            else:
                 words += [part[a:b] for _, (a, b) in self._library_split.pre_tokenize_str(part)]
         return words
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, ...]]:
-        """The ids of each text."""
-        chunked = [self._chunks(text) for text in texts]
-        distinct = set(chain.from_iterable(chunked))
-        new = distinct.difference(self.chunks)
-        if len(self.chunks) + len(new) > CHUNKS_KEPT:
-            self.chunks.clear()
-            new = distinct
-        words = {chunk: self._words(chunk) for chunk in new}
-        encodings = self.encode_words(set(chain.from_iterable(words.values())).difference(self.added))
-        encodings |= {content: (i,) for content, i in self.added.items()}
-        for chunk, parts in words.items():
-            self.chunks[chunk] = tuple(chain.from_iterable(map(encodings.__getitem__, parts)))
-        return (tuple(chain.from_iterable(map(self.chunks.__getitem__, c))) for c in chunked)
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """Pieces of each text that are cut into words independently of each other.
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids; ids outside the vocabulary stand for nothing."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        Each single space starts one.  Texts where that is not safe, and those with
+        added tokens, are cut into their words right away.
+        """
+        loose = pc.match_substring_regex(texts, LOOSE)
+        for content in self.added:
+            loose = pc.or_(loose, pc.match_substring(texts, content))
+        spaced = pc.replace_substring(texts.filter(pc.invert(loose)), " ", "\0 ")
+        cut = pc.split_pattern(spaced, "\0")
+        if not pc.any(loose).as_py():
+            return cut
+        whole = pa.array([self._words(text) for text in texts.filter(loose).to_pylist()], cut.type)
+        order = np.argsort(np.asarray(loose), kind="stable")
+        return pa.concat_arrays([cut, whole]).take(pa.array(np.argsort(order)))
+
+    def _remember(self, pieces: list[str]) -> None:
+        """Work out the ids of distinct pieces not seen before."""
+        words = [self._words(piece) for piece in pieces]
+        place = dict.fromkeys(word for found in words for word in found)
+        encodings = self.encode_words(place.keys() - self.added.keys())
+        encodings |= {content: [i] for content, i in self.added.items()}
+        found = [encodings[word] for word in place]
+        flat = np.fromiter((i for ids in found for i in ids), np.int32)
+        word_ids = pa.ListArray.from_arrays(_ends([len(ids) for ids in found]), pa.array(flat))
+        place = {word: i for i, word in enumerate(place)}
+        flat = np.fromiter((place[word] for found in words for word in found), np.int32)
+        rows = pa.ListArray.from_arrays(_ends([len(found) for found in words]), pa.array(flat))
+        self.pieces.update(zip(pieces, range(len(self.pieces), len(self.pieces) + len(pieces)), strict=True))
+        self.piece_ids = pa.concat_arrays([self.piece_ids, _spelled_out(rows, word_ids)])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; the texts hold no null."""
+        cut = self._cut(texts)
+        numbered = cut.values.dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        new = [piece for piece in distinct if piece not in self.pieces]
+        if len(self.pieces) + len(new) > PIECES_KEPT:
+            self._forget_pieces()
+            new = distinct
+        self._remember(new)
+        places = pa.array(np.fromiter(map(self.pieces.__getitem__, distinct), np.int32, len(distinct)))
+        return _spelled_out(pa.ListArray.from_arrays(cut.offsets, places.take(numbered.indices)), self.piece_ids)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, null for null.  Ids outside the vocabulary
+        stand for nothing, and bytes that are no UTF-8 for U+FFFD."""
+        flat = np.asarray(ids.flatten().fill_null(-1))
+        known = (flat >= 0) & (flat < len(self.tokens))
+        parts = self.token_bytes.take(pa.array(np.where(known, flat, len(self.tokens) - 1)))
+        starts = pa.Array.from_buffers(pa.int32(), len(parts) + 1, [None, parts.buffers()[1]])
+        lengths = np.asarray(pc.list_value_length(ids).fill_null(0))
+        bounds = starts.take(_ends(lengths))
+        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, bounds.buffers()[1], parts.buffers()[2]])
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+        return pc.if_else(ids.is_valid(), texts, None)
 
 
 @lru_cache(maxsize=2)
@@ -188,18 +253,21 @@ def _loaded(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
-def _in_parts(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts in lists of bounded length; a longer text comes alone."""
-    part: list[str] = []
-    size = 0
-    for text in texts:
-        if part and size + len(text) > CHARS_AT_ONCE:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
+def _in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts in arrays of bounded length; a longer text comes alone."""
+    texts = texts.fill_null("")
+    start = size = 0
+    for end, length in enumerate(pc.utf8_length(texts).to_pylist()):
+        if start < end and size + length > CHARS_AT_ONCE:
+            yield texts[start:end]
+            start, size = end, 0
+        size += length
+    yield texts[start:]
+
+
+def _encoded(bpe: ByteBPE, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text; a null text is an empty one."""
+    return pa.concat_arrays([bpe.encode(part) for part in _in_parts(texts)])
 
 
 def _shipped(spark: SparkSession, path: str) -> str:
@@ -208,43 +276,43 @@ def _shipped(spark: SparkSession, path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def encoded(text: Column, vocabulary: str) -> Column:
-    """Array of the ids of each text; a null text is an empty one."""
+def encode_documents(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+    """``docs`` with the ids of the whole text in ``ids_col``, which replaces a
+    column of that name.  Null and empty texts have no ids."""
+    vocabulary = _shipped(docs.sparkSession, vocabulary_path)
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        bpe = _loaded(SparkFiles.get(vocabulary))
-        lengths, values = [0], []
-        for part in _in_parts([t.as_py() or "" for t in texts]):
-            found = list(bpe.encode(part))
-            lengths += map(len, found)
-            values.append(np.fromiter(chain.from_iterable(found), np.int32))
-        flat = np.concatenate(values) if values else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)), pa.array(flat))
+    def encoded(texts: pa.Array) -> pa.Array:
+        return _encoded(_loaded(SparkFiles.get(vocabulary)), texts)
 
-    return ids(text)
+    return docs.withColumn(ids_col, encoded(text_col))
 
 
-def decoded(ids: Column, vocabulary: str) -> Column:
-    """The text of each array of ids; null for null."""
+def decode_documents(docs: DataFrame, vocabulary_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
+    """``docs`` with the text of the ids in ``text_col``, which replaces a column
+    of that name; null for null."""
+    vocabulary = _shipped(docs.sparkSession, vocabulary_path)
 
     @F.arrow_udf("string")
-    def texts(found: pa.Array) -> pa.Array:
-        bpe = _loaded(SparkFiles.get(vocabulary))
-        return pa.array((None if x.values is None else bpe.decode(x.values.to_pylist()) for x in found), pa.string())
+    def decoded(ids: pa.Array) -> pa.Array:
+        return _loaded(SparkFiles.get(vocabulary)).decode(ids)
 
-    return texts(ids)
+    return docs.withColumn(text_col, decoded(ids_col))
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the ids of the whole text in ``ids_col``, which replaces a
-    column of that name.  Null and empty texts have no ids."""
+def round_trip(docs: DataFrame, vocabulary_path: str, text_col: str = "text", coded_col: str = "coded") -> DataFrame:
+    """``docs`` with a struct of the ``ids`` of the whole text and the text ``decoded``
+    from them, to check a vocabulary.
+
+    Both come from one pass: a decoder reading the column of an encoder would make
+    Spark run the encoder once for each.
+    """
     vocabulary = _shipped(docs.sparkSession, vocabulary_path)
-    return docs.withColumn(ids_col, encoded(F.col(text_col), vocabulary))
 
+    @F.arrow_udf("ids array<int>, decoded string")
+    def coded(texts: pa.Array) -> pa.Array:
+        bpe = _loaded(SparkFiles.get(vocabulary))
+        ids = _encoded(bpe, texts)
+        return pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "decoded"])
 
-def decode_documents(docs: DataFrame, vocabulary_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """``docs`` with the text of the ids in ``text_col``, which replaces a column
-    of that name."""
-    vocabulary = _shipped(docs.sparkSession, vocabulary_path)
-    return docs.withColumn(text_col, decoded(F.col(ids_col), vocabulary))
+    return docs.withColumn(coded_col, coded(text_col))

@@ -59,7 +59,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of both."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary_path()), vocabulary_path())
+    coded = bpe.round_trip(docs, vocabulary_path()).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from made_texts import prose
@@ -91,10 +92,13 @@ def test_tokens_equal_the_tokenizer_library(odd_docs):
 
     library = Tokenizer.from_file(VOCABULARY)
     rng = random.Random(2)
-    pieces = ["a", "th", "e", " ", "  ", "\n", "é", "日", "<|endoftext|>", "'s", "12", "!!", "aaaa", "\x85", "՘", " and"]
+    pieces = ["a", "th", "e", " ", "  ", "\n", "é", "日", "<|endoftext|>", "'s", "12", "!!", "aaaa", "\x85", "\xa0", "\0", "½", "_", "՘", " and"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 50))) for _ in range(800)]
     own = bpe.ByteBPE(VOCABULARY)
-    assert [list(ids) for ids in own.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    ids = own.encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert own.decode(ids).to_pylist() == texts
+    assert own.decode(pa.array([[0, None, -5, 10**6], None, []], ids.type)).to_pylist() == ["!", None, ""]
 
     coded = bpe.decode_documents(bpe.encode_documents(odd_docs, VOCABULARY), VOCABULARY).collect()
     assert all(r["decoded"] == (r["text"] or "") for r in coded) and len(coded) == odd_docs.count()

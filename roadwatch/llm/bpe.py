@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
+from roadwatch.llm.common import in_parts
+
 #: How byte-level BPE vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for text up to U+024F, whose numbers and white space are few enough to
@@ -253,21 +255,9 @@ def _loaded(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
-def _in_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive texts in arrays of bounded length; a longer text comes alone."""
-    texts = texts.fill_null("")
-    start = size = 0
-    for end, length in enumerate(pc.utf8_length(texts).to_pylist()):
-        if start < end and size + length > CHARS_AT_ONCE:
-            yield texts[start:end]
-            start, size = end, 0
-        size += length
-    yield texts[start:]
-
-
 def _encoded(bpe: ByteBPE, texts: pa.Array) -> pa.ListArray:
     """The ids of each text; a null text is an empty one."""
-    return pa.concat_arrays([bpe.encode(part) for part in _in_parts(texts)])
+    return pa.concat_arrays([bpe.encode(part) for part in in_parts(texts, CHARS_AT_ONCE)])
 
 
 def _shipped(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +32,16 @@ def id_remainder(id_col: str, folds: int) -> Column:
     """CRC-32 of the id written as text, modulo ``folds``; a null id counts as ''."""
     text = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
     return F.crc32(text.cast("binary")) % F.lit(folds)
+
+
+def in_parts(texts: pa.Array, chars: int) -> Iterator[pa.Array]:
+    """Consecutive texts in arrays of bounded length, nulls as empty texts; a longer
+    text comes alone."""
+    texts = texts.fill_null("")
+    start = size = 0
+    for end, length in enumerate(pc.utf8_length(texts).to_pylist()):
+        if start < end and size + length > chars:
+            yield texts[start:end]
+            start, size = end, 0
+        size += length
+    yield texts[start:]

@@ -16,6 +16,7 @@ from roadwatch.llm import (
     decontamination,
     language_id,
     lm_scores,
+    neighbours,
     quality_rules,
     quality_votes,
     secrets,
@@ -116,3 +117,9 @@ def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language_id.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)

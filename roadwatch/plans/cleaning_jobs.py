@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -13,11 +11,15 @@ from roadwatch.functions.time import event_date
 from roadwatch.operators import cleaning, dedup, feed_quality
 from roadwatch.plans.inputs import cleaned_violations, raw_violations
 from roadwatch.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, FEED_SCHEMA
-from roadwatch.sources.feed import read_result, read_violations_csv
+from roadwatch.sources.feed import read_violations_csv
 from roadwatch.sources.sinks import export_csv, write_table
+from roadwatch.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
+#: Landing files of a run, with the first and last arrival in each.
+FILES_SCHEMA = "source_file string, first timestamp, last timestamp"
+
 
 def describe_feed(raw: DataFrame, n: int = 5) -> DataFrame:
     """Log the declared schema and a preview of ``n`` records; return the feed unchanged."""
@@ -106,64 +108,40 @@ def merge_into(spark: SparkSession, current_path: str | None, updates: DataFrame
     return spark.read.parquet(out_path)
 
 
-def committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all finished writes ``run_id=...`` under ``folder``, none if it
-    is missing.
-
-    Each of these writes is one file, which appears whole or not at all.
-    """
-    found = read_result(spark, *folder.rsplit("/", 1), schema=f"{schema}, run_id string")
-    return spark.createDataFrame([], f"{schema}, run_id string") if found is None else found
-
-
 class CurrentTable:
     """One current cleaned record per ViolationID, kept as Parquet.
 
-    Ids are dealt into buckets by a hash.  A merge reads the buckets its batch
-    touches, writes their new content to a folder of its own and then commits by
-    adding one file, which names the buckets and the number of the version::
-
-        data/run_id=<id>/id_bucket=<n>/   buckets written by one merge
-        versions/run_id=<id>/             what the merge replaced; written last
-
-    Readers take every bucket from its latest version, so a merge that stops
-    anywhere leaves the table as it was and can simply be run again.  One merge
-    may run at a time.
+    A merge writes only its own batch.  Readers merge the batches that came since the last
+    large rewrite: of the large run only rows with ids of newer ones are compared with
+    them.  When newer batches have grown to a good share of an older run, they are
+    written as one with it.  A merge that stops anywhere can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
-
-    def _folders(self) -> dict[int, str]:
-        """Folder of the current content of each bucket."""
-        versions = committed(self.spark, f"{self.path}/versions", "version long, id_bucket int")
-        latest = versions.groupBy("id_bucket").agg(F.max_by("run_id", "version").alias("run_id"))
-        return {r["id_bucket"]: f"{self.path}/data/run_id={r['run_id']}/id_bucket={r['id_bucket']}" for r in latest.collect()}
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
-        if not paths:
-            return self.spark.createDataFrame([], CLEANED_SCHEMA)
-        return self.spark.read.schema(CLEANED_SCHEMA).parquet(*paths)
+    def __init__(self, spark: SparkSession, path: str):
+        self.versions = VersionedTable(spark, path, {"rows": CLEANED_SCHEMA})
 
     def merge(self, updates: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64("ViolationID"), F.lit(self.buckets)).cast("int").alias("id_bucket")
-        touched = [r[0] for r in updates.select(bucket).distinct().collect()]
-        if not touched:
+        run = self.versions.write(rows=dedup.latest_versions(updates))
+        size = self.versions.read("rows", [run]).count()
+        if not size:
             return
-        folders = self._folders()
-        current = self._read(folders[b] for b in touched if b in folders)
-        merged = dedup.merge_latest(current, updates).select("*", bucket)
-        run_id = uuid.uuid4().hex
-        # adaptive execution cuts large buckets into several writing tasks
-        write_table(merged.hint("rebalance", "id_bucket"), f"{self.path}/data/run_id={run_id}", ("id_bucket",))
-        versions = committed(self.spark, f"{self.path}/versions", "version long, id_bucket int")
-        version = (versions.agg(F.max("version")).first()[0] or 0) + 1
-        rows = self.spark.createDataFrame([(version, b) for b in touched], "version long, id_bucket int")
-        write_table(rows.coalesce(1), f"{self.path}/versions/run_id={run_id}")
+        self.versions.commit(self.versions.runs() | {run: size})
+        due = self.versions.due_for_merging()
+        if due:
+            merged = self.versions.write(rows=self._merged(due))
+            self.versions.replace_runs(due, merged, self.versions.read("rows", [merged]).count())
+
+    def _merged(self, runs: list[str]) -> DataFrame:
+        """One record per id of some runs, the first of them much the largest."""
+        if len(runs) < 2:
+            return self.versions.read("rows", runs)
+        first, newer = self.versions.read("rows", runs[:1]), self.versions.read("rows", runs[1:])
+        ids = newer.select("ViolationID").distinct()
+        changed = dedup.merge_latest(first.join(ids, "ViolationID", "left_semi"), newer)
+        return first.join(ids, "ViolationID", "left_anti").select(*CLEANED_COLUMNS).unionByName(changed)
 
     def table(self) -> DataFrame:
-        return self._read(self._folders().values())
+        return self._merged(list(self.versions.runs()))
 
 
 def upsert_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,52 +154,42 @@ def upsert_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 class IncrementalCleaner:
     """Appends the cleaned rows of newly landed feed files, exactly once per file.
 
-    Layout under ``root``::
-
-        data/run_id=<id>/       cleaned rows appended by one run
-        _pending/run_id=<id>/   files a run claimed before cleaning them
-        _commits/run_id=<id>/   files a run finished; written last
-
-    A run claims the files not yet committed, cleans exactly their rows, then
-    commits the claim.  Readers only see data whose run committed, so a run
-    that stops midway leaves nothing visible and its files are claimed again
-    by the next run.
+    A run cleans the rows of the files that no committed run took, then commits them
+    together with the names of the files.  Readers see committed runs only, so a run
+    that stops midway leaves nothing visible and the next one takes its files again.
+    Small runs are written anew as larger ones, so that a table built in very many runs
+    is still read from a few folders.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.versions = VersionedTable(spark, root, {"rows": CLEANED_SCHEMA, "files": FILES_SCHEMA})
 
     def committed_files(self) -> DataFrame:
-        return committed(self.spark, f"{self.root}/_commits", "source_file string")
+        return self.versions.read("files").select("source_file")
 
     def run(self, raw: DataFrame) -> str | None:
         """Clean and append the rows of uncommitted files; returns the run id, or
         None when nothing is new."""
-        run_id = uuid.uuid4().hex
-        claim_path = f"{self.root}/_pending/run_id={run_id}"
-        known = self.committed_files().select("source_file")
-        new_files = raw.groupBy("source_file").agg(
-            F.min("received_at").alias("first"), F.max("received_at").alias("last")
-        )
-        write_table(new_files.join(known, "source_file", "left_anti"), claim_path)
-        claimed = self.spark.read.parquet(claim_path)
+        arrivals = raw.groupBy("source_file").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        claim = self.versions.write(files=arrivals.join(self.committed_files(), "source_file", "left_anti"))
+        claimed = self.versions.read("files", [claim])
         n, first, last = claimed.agg(F.count("*"), F.min("first"), F.max("last")).first()
         if not n:
             return None
         # as literals the bounds let the scan skip what arrived before
         arrived = raw.where(F.col("received_at").between(F.lit(first), F.lit(last)))
         rows = arrived.join(claimed.select("source_file"), "source_file", "left_semi").select(raw.columns)
-        write_table(cleaning.clean_violations(rows), f"{self.root}/data/run_id={run_id}")
-        write_table(claimed.select("source_file").coalesce(1), f"{self.root}/_commits/run_id={run_id}")
-        return run_id
+        run = self.versions.write(rows=cleaning.clean_violations(rows), files=claimed)
+        self.versions.commit(self.versions.runs() | {run: n + self.versions.read("rows", [run]).count()})
+        due = self.versions.due_for_merging()
+        if due:
+            merged = self.versions.write(rows=self.versions.read("rows", due), files=self.versions.read("files", due))
+            self.versions.replace_runs(due, merged, sum(self.versions.runs()[old] for old in due))
+        return run
 
     def table(self) -> DataFrame:
         """The cleaned rows of committed runs."""
-        runs = [r[0] for r in self.committed_files().select("run_id").distinct().collect()]
-        if not runs:
-            return self.spark.createDataFrame([], CLEANED_SCHEMA)
-        return self.spark.read.schema(CLEANED_SCHEMA).parquet(*(f"{self.root}/data/run_id={run}" for run in runs))
+        return self.versions.read("rows")
 
 
 def incremental_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:

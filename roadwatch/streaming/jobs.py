@@ -16,7 +16,7 @@ from roadwatch.operators.cleaning import clean_violations
 from roadwatch.operators.detections import detected_violations
 from roadwatch.operators.features import with_grid_cells, with_time_features
 from roadwatch.plans.inputs import class_names
-from roadwatch.sources.sinks import write_table
+from roadwatch.sources.versions import VersionedTable
 from roadwatch.streaming.sources import detection_stream, feed_stream, table_glob
 
 
@@ -46,18 +46,25 @@ def start_detection_stream(
     return start_append(detected_violations(detections, labels), sink, checkpoint, once)
 
 
+def running_counts(spark: SparkSession, path: str, schema) -> VersionedTable:
+    """The table that :func:`start_running_counts` keeps at ``path``."""
+    return VersionedTable(spark, path, {"counts": schema})
+
+
 def start_running_counts(
-    counts: DataFrame, table: str, checkpoint: str, once: bool = True
+    counts: DataFrame, path: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the running aggregate ``counts``.
+    """Keep the table at ``path`` equal to the running aggregate ``counts``.
 
-    The aggregation state lives in the checkpoint; every batch emits the
-    complete result, which replaces the table, so replaying a batch after a
-    failure writes the same content again.
+    The aggregation state lives in the checkpoint.  Every batch emits the complete
+    result, which becomes the table's version of the batch's number once it is written:
+    readers see the counts of the last finished batch at any moment, and replaying a
+    batch after a failure commits the same counts again.
     """
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table)
+        table = running_counts(batch.sparkSession, path, counts.schema)
+        table.commit({table.write(counts=batch): 0}, version=batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -114,7 +121,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_hourly")
     counts = hourly_counts(feed_stream(spark, table_glob(data_dir, "violation_records")))
     _run(start_running_counts(counts, f"{run}/hourly", f"{run}/_checkpoint"))
-    return spark.read.parquet(f"{run}/hourly")
+    return running_counts(spark, f"{run}/hourly", counts.schema).read("counts")
 
 
 def stream_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +129,7 @@ def stream_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_grid")
     counts = grid_counts(feed_stream(spark, table_glob(data_dir, "violation_records")))
     _run(start_running_counts(counts, f"{run}/grid", f"{run}/_checkpoint"))
-    return spark.read.parquet(f"{run}/grid")
+    return running_counts(spark, f"{run}/grid", counts.schema).read("counts")
 
 
 def stream_window_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +137,7 @@ def stream_window_counts_with_watermark(spark: SparkSession, data_dir: str) -> D
     run = new_run_dir(spark, "stream_windows")
     counts = windowed_counts(feed_stream(spark, table_glob(data_dir, "violation_records")))
     _run(start_running_counts(counts, f"{run}/windows", f"{run}/_checkpoint"))
-    return spark.read.parquet(f"{run}/windows")
+    return running_counts(spark, f"{run}/windows", counts.schema).read("counts")
 
 
 def stream_detected_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,39 +85,45 @@ def test_distinct_rows_keeps_corrections(spark):
     assert dedup.distinct_rows(df).count() == len(set(ROWS))
 
 
-def test_current_table_merges_touch_only_their_buckets(spark, scratch):
-    from pyspark.sql import functions as F
-
+def _current(spark, path):
     from roadwatch.plans.cleaning_jobs import CurrentTable
 
-    table = CurrentTable(spark, f"{scratch}/current", buckets=8)
-    table.merge(spark.createDataFrame(ROWS[:6], CLEANED_SCHEMA))
-    before = table._folders()
-    update = spark.createDataFrame(ROWS[6:], CLEANED_SCHEMA)
-    touched = {r[0] for r in update.select(F.pmod(F.xxhash64("ViolationID"), F.lit(8))).distinct().collect()}
-    table.merge(update)
-    after = table._folders()
-    assert all(after[bucket] == path for bucket, path in before.items() if bucket not in touched)
+    return CurrentTable(spark, path)
+
+
+def test_a_small_merge_does_not_rewrite_the_current_table(spark, scratch):
+    many = [_row(f"W{i}", 1) for i in range(100)]
+    table = _current(spark, f"{scratch}/current")
+    table.merge(spark.createDataFrame([*ROWS[:6], *many], CLEANED_SCHEMA))
+    (before,) = table.versions.runs()
+    table.merge(spark.createDataFrame(ROWS[6:], CLEANED_SCHEMA))
+    assert next(iter(table.versions.runs())) == before and len(table.versions.runs()) == 2
     got = sorted(tuple(r) for r in table.table().collect())
-    assert got == sorted(_brute(ROWS))
-    table.merge(spark.createDataFrame(ROWS, CLEANED_SCHEMA))  # merging again changes nothing
+    assert got == sorted(_brute([*ROWS, *many]))
+    for _ in range(4):  # merging again changes nothing, and small runs are put together
+        table.merge(spark.createDataFrame(ROWS, CLEANED_SCHEMA))
+        assert len(table.versions.runs()) <= 3
     assert sorted(tuple(r) for r in table.table().collect()) == got
 
 
+def test_batches_merged_in_any_order_give_the_same_current_table(spark, scratch):
+    for n, order in enumerate(itertools.islice(itertools.permutations([ROWS[0:4], ROWS[4:8], ROWS[8:]]), 1, 6, 2)):
+        table = _current(spark, f"{scratch}/current{n}")
+        for batch in order:
+            table.merge(spark.createDataFrame(batch, CLEANED_SCHEMA))
+        assert sorted(tuple(r) for r in table.table().collect()) == sorted(_brute(ROWS))
+
+
 def test_a_merge_that_stopped_leaves_the_current_table_as_it_was(spark, scratch):
     from pathlib import Path
 
-    from roadwatch.plans.cleaning_jobs import CurrentTable
-
     # what writes that stopped in their first task leave behind
-    for folder in ("data/run_id=a/_temporary", "versions/run_id=a/_temporary", "versions/_temporary"):
+    for folder in ("data/run_id=a/rows/_temporary", "versions/version=000000000000-a/_temporary", "versions/_temporary"):
         Path(f"{scratch}/current/{folder}").mkdir(parents=True)
-    table = CurrentTable(spark, f"{scratch}/current", buckets=8)
+    table = _current(spark, f"{scratch}/current")
     assert table.table().count() == 0
     table.merge(spark.createDataFrame(ROWS[:6], CLEANED_SCHEMA))
-    # a merge that wrote its data but never committed
-    spark.createDataFrame(ROWS, CLEANED_SCHEMA).selectExpr("*", "0 AS id_bucket").write.partitionBy(
-        "id_bucket").parquet(f"{scratch}/current/data/run_id=stopped")
+    table.versions.write(rows=spark.createDataFrame(ROWS, CLEANED_SCHEMA))  # a merge that never committed
     assert sorted(tuple(r) for r in table.table().collect()) == sorted(_brute(ROWS[:6]))
     table.merge(spark.createDataFrame(ROWS, CLEANED_SCHEMA))
     assert sorted(tuple(r) for r in table.table().collect()) == sorted(_brute(ROWS))

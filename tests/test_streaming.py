@@ -71,11 +71,20 @@ def test_running_counts_equal_batch_counts(spark, raw, scratch):
     for j, f in enumerate(_landing_files(parts[0])):
         os.link(f, f"{landing}/a{j}.parquet")
     table, ckpt = f"{scratch}/hourly", f"{scratch}/ckpt"
-    jobs.start_running_counts(jobs.hourly_counts(feed_stream(spark, landing, 1)), table, ckpt).awaitTermination()
+    counted = jobs.hourly_counts(feed_stream(spark, landing, 1))
+    jobs.start_running_counts(counted, table, ckpt).awaitTermination()
+    first = jobs.running_counts(spark, table, counted.schema).read("counts")
+    expected = first.collect()
     for j, f in enumerate(_landing_files(parts[1])):
         os.link(f, f"{landing}/b{j}.parquet")
     jobs.start_running_counts(jobs.hourly_counts(feed_stream(spark, landing, 1)), table, ckpt).awaitTermination()
-    assert _same_multiset(spark.read.parquet(table), counts.count_by_hour(cleaning.clean_violations(raw)))
+    running = jobs.running_counts(spark, table, counted.schema)
+    assert _same_multiset(running.read("counts"), counts.count_by_hour(cleaning.clean_violations(raw)))
+    assert sorted(first.collect()) == sorted(expected)  # who reads an older version still can
+    # a batch that stopped while writing, before its commit
+    running.write(counts=first.limit(1))
+    os.makedirs(f"{table}/versions/version=000000000099-stopped/_temporary")
+    assert _same_multiset(running.read("counts"), counts.count_by_hour(cleaning.clean_violations(raw)))
 
 
 def test_window_counts_leave_out_late_records_however_the_feed_is_split(spark, raw, scratch):
@@ -93,12 +102,12 @@ def test_window_counts_leave_out_late_records_however_the_feed_is_split(spark, r
         spark.createDataFrame(rows, RAW_SCHEMA).repartition(files, "ViolationID").write.parquet(landing)
         counts = jobs.windowed_counts(feed_stream(spark, landing, 1 if files > 1 else None))
         jobs.start_running_counts(counts, out, f"{scratch}/ckpt{files}").awaitTermination()
-        got = spark.read.parquet(out).selectExpr("CAST(window_start AS string)", "count").collect()
+        got = jobs.running_counts(spark, out, counts.schema).read("counts").selectExpr("CAST(window_start AS string)", "count").collect()
         assert set(map(tuple, got)) == expected
 
 
 def test_incremental_cleaning_ignores_what_a_first_stopped_run_left(spark, raw, scratch):
-    for folder in ("_commits/_temporary", "_commits/run_id=a/_temporary", "data/run_id=a/_temporary"):
+    for folder in ("versions/_temporary", "versions/version=000000000000-a/_temporary", "data/run_id=a/rows/_temporary"):
         os.makedirs(f"{scratch}/fresh/{folder}")
     cleaner = IncrementalCleaner(spark, f"{scratch}/fresh")
     assert cleaner.table().count() == 0
@@ -113,9 +122,20 @@ def test_incremental_cleaning_survives_a_stopped_run(spark, raw, scratch):
     cleaner.run(a)
     cleaner.run(a.unionByName(b))  # a is already committed: only b is added
     # A run that stopped after writing rows but before committing them.
-    stopped = f"{scratch}/table/data/run_id=stopped"
+    stopped = f"{scratch}/table/data/run_id=stopped/rows"
     cleaning.clean_violations(c).write.parquet(stopped)
     assert _same_multiset(cleaner.table(), cleaning.clean_violations(a.unionByName(b)))
     cleaner.run(a.unionByName(b).unionByName(c))
     cleaner.run(c)
     assert _same_multiset(cleaner.table(), cleaning.clean_violations(raw))
+
+
+def test_a_table_built_in_many_runs_is_read_from_few_folders(spark, raw, scratch):
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    cleaner = IncrementalCleaner(spark, f"{scratch}/table")
+    raw = raw.where(F.col("source_file").isin(files[:6])).cache()
+    for n in range(1, 7):
+        assert cleaner.run(raw.where(F.col("source_file").isin(files[:n])))
+    assert len(cleaner.versions.runs()) <= 3
+    assert _same_multiset(cleaner.table(), cleaning.clean_violations(raw)) and cleaner.run(raw) is None
+    assert cleaner.committed_files().count() == 6

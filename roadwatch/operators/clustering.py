@@ -22,6 +22,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from roadwatch.config import new_run_dir
+
 POINT = ("Latitude", "Longitude")
 
 
@@ -54,14 +56,16 @@ def nearest_center(centers) -> Column:
     return best.getField("i").cast("int")
 
 
-def _member_means(points: DataFrame, centers) -> list:
+def _member_means(points: DataFrame, models: dict[int, list]) -> dict[int, list]:
+    """The mean of the members of each centre, for several models in one aggregation."""
+    nearest = [F.struct(F.lit(k).alias("k"), nearest_center(centers).alias("c")) for k, centers in models.items()]
     means = (
-        points.select(nearest_center(centers).alias("c"), *POINT)
-        .groupBy("c")
+        points.select(F.explode(F.array(*nearest)).alias("of"), *POINT)
+        .groupBy("of")
         .agg(F.avg(POINT[0]).alias("a"), F.avg(POINT[1]).alias("b"))
         .collect()
     )
-    return sorted((r["c"], r["a"], r["b"]) for r in means)
+    return {k: sorted((r["a"], r["b"]) for r in means if r["of"]["k"] == k) for k in models}
 
 
 def _farthest_point(points: DataFrame, centers) -> tuple:
@@ -71,27 +75,25 @@ def _farthest_point(points: DataFrame, centers) -> tuple:
     return tuple(points.agg(best.alias("p")).first()["p"])
 
 
-def refine_centers(points: DataFrame, centers, k: int | None = None, tol: float = 1e-7) -> list:
-    """Lloyd steps until each centre equals the mean of its members.
+def refine_models(points: DataFrame, models: dict[int, list], tol: float = 1e-7) -> dict[int, list]:
+    """Lloyd steps until each centre of each model equals the mean of its members.
 
-    Each step is one distributed aggregation returning at most k rows.  A step
-    never raises the cost, so the steps end.  Where fewer than ``k`` centres are
-    left, because some had no members, the farthest point becomes a new one;
-    ``points`` must hold at least ``k`` distinct points.  The result is sorted by
-    (Latitude, Longitude).
+    Each step is one pass over the points for all models (number of clusters: centres)
+    that still move, and returns a row per centre.  A step never raises the cost, so the
+    steps end.  Where a model has fewer centres than clusters left, because some had no
+    members, the farthest point becomes a new one; ``points`` must hold at least as many
+    distinct points.  Centres are sorted by (Latitude, Longitude).
     """
-    current = sorted({(float(a), float(b)) for a, b in centers})
-    while True:
-        new = sorted((a, b) for _, a, b in _member_means(points, current))
-        if len(new) < (k or 0):
-            current = sorted({*new, _farthest_point(points, new)})
-            continue
-        moved = len(new) != len(current) or max(
-            max(abs(x - y) for x, y in zip(p, q)) for p, q in zip(new, current)
-        ) > tol
-        current = new
-        if not moved:
-            return current
+    current = {k: sorted({(float(a), float(b)) for a, b in centers}) for k, centers in models.items()}
+    moving = set(current)
+    while moving:
+        for k, new in _member_means(points, {k: current[k] for k in sorted(moving)}).items():
+            old, current[k] = current[k], new
+            if len(new) < k:
+                current[k] = sorted({*new, _farthest_point(points, new)})
+            elif len(new) == len(old) and max(abs(x - y) for p, q in zip(new, old) for x, y in zip(p, q)) <= tol:
+                moving.remove(k)
+    return current
 
 
 # With fewer occupied cells than this, the distinct points are fitted instead.
@@ -155,8 +157,15 @@ def _fit_many(points: DataFrame, cells: DataFrame, ks, seed: int, max_iter: int)
         for k, (cost, centers) in fits:
             if k not in best or cost < best[k][0]:
                 best[k] = (cost, centers)
-        refined = pool.map(lambda k: (k, refine_centers(points, best[k][1], k)), list(best))
-        return exact | dict(refined)
+    return exact | refine_models(points, {k: centers for k, (_, centers) in best.items()})
+
+
+def _stored_points(df: DataFrame) -> DataFrame:
+    """The coordinates alone, written once for all the passes over them."""
+    path = new_run_dir(df.sparkSession, "cluster_points")
+    points = coordinate_points(df).select(*POINT)
+    points.write.parquet(path)
+    return df.sparkSession.read.schema(points.schema).parquet(path)
 
 
 def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100) -> list:
@@ -164,7 +173,7 @@ def fit_clusters(df: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100)
 
     Raises ``ValueError`` on input with no points.
     """
-    points = coordinate_points(df).select(*POINT)
+    points = _stored_points(df)
     cells = fit_points(points)
     try:
         if cells.isEmpty():
@@ -195,29 +204,31 @@ def cluster_centers(spark: SparkSession, centers, assigned: DataFrame | None = N
     )
 
 
+def _least_distance(centers) -> Column:
+    dists = [_sq_dist(c) for c in centers]
+    return F.least(*dists) if len(dists) > 1 else dists[0]
+
+
 def clustering_cost(df: DataFrame, centers) -> DataFrame:
     """One row: the sum over points of squared distance to the nearest centre."""
-    dists = [_sq_dist(c) for c in centers]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    return coordinate_points(df).agg(F.sum(best).alias("cost"))
+    return coordinate_points(df).agg(F.sum(_least_distance(centers)).alias("cost"))
 
 
 def cost_by_k(df: DataFrame, ks=range(2, 9), seed: int = 1, max_iter: int = 100) -> DataFrame:
     """Within-cluster cost for each k, to choose the number of clusters.
 
-    All fits share one persisted copy of the micro-cells and run as
-    concurrent Spark jobs; refinement and cost passes read the points.
+    ``df`` is read once, whatever the number of models.  All fits share one persisted
+    copy of the micro-cells and run as concurrent Spark jobs; refinement and cost take
+    all models together through the stored points.
     """
     spark = df.sparkSession
-    points = coordinate_points(df).select(*POINT)
+    points = _stored_points(df)
     cells = fit_points(points)
     try:
         if cells.isEmpty():
             raise ValueError("k-means needs at least one point with coordinates")
         centers = _fit_many(points, cells, list(ks), seed, max_iter)
-        with ThreadPoolExecutor(max_workers=len(centers)) as pool:
-            costs = dict(pool.map(lambda k: (k, clustering_cost(points, centers[k]).first()["cost"]), centers))
     finally:
         cells.unpersist()
-    rows = [(int(k), float(costs[k] or 0.0)) for k in ks]
-    return spark.createDataFrame(rows, "k int, cost double")
+    costs = points.agg(*(F.sum(_least_distance(centers[k])).alias(str(k)) for k in ks)).first()
+    return spark.createDataFrame([(int(k), float(costs[str(k)])) for k in ks], "k int, cost double")

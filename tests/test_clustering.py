@@ -84,3 +84,16 @@ def test_dense_points_keep_their_own_centres(spark):
     for points, centres in (([near[0]] * 9, 1), (near[:2] + [(18.0, 78.0), (18.00001, 78.0)], 4), (near, 4)):
         df = spark.createDataFrame(points * 3, "Latitude double, Longitude double")
         assert len(C.fit_clusters(df, k=4)) == centres
+
+
+def test_the_feed_is_read_once_for_any_number_of_models(spark):
+    df = _blobs(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    C.cost_by_k(df.mapInArrow(counted, df.schema), ks=range(2, 8)).collect()
+    assert read.value == df.count()

@@ -59,18 +59,19 @@ def flatten_detections(detections: DataFrame, class_names: DataFrame) -> DataFra
     )
 
 
-def apply_rules(boxes: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """Every (box, matching rule) pair as a row ``violation_type, object, confidence``.
-
-    The rules are one array of conditional names per box, exploded; a box
-    matching two rules gives two rows.
-    """
+def rule_names(rules=DEFAULT_RULES) -> Column:
+    """A row for the name of each rule that a ``label`` and its ``confidence`` meet."""
     names = F.array(*[F.when(r.matches(), F.lit(r.name)) for r in rules])
-    hits = F.explode(F.filter(names, lambda x: x.isNotNull()))
+    return F.explode(F.filter(names, lambda x: x.isNotNull()))
+
+
+def apply_rules(boxes: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """Every (box, matching rule) pair as a row ``violation_type, object, confidence``;
+    a box matching two rules gives two rows."""
     return boxes.select(
         *RUN_KEY,
         "box_idx",
-        hits.alias("violation_type"),
+        rule_names(rules).alias("violation_type"),
         F.col("label").alias("object"),
         "confidence",
     )

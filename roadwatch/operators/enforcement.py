@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from roadwatch.operators.ordering import successive
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -42,26 +44,13 @@ def great_circle_km(a: Column, b: Column) -> Column:
 
 
 def implausible_journeys(violations: DataFrame, max_kmh: float = 200.0, slack_km: float = 1.0) -> DataFrame:
-    """Successive records of a vehicle too far apart for the time between them.
-
-    Records are compared within each day; the last of a day is compared with the first
-    of the vehicle's next one.  A vehicle with very many records is so spread over
-    its days.
-    """
+    """Successive records of a vehicle too far apart for the time between them."""
     record = F.struct("Timestamp_clean", "ViolationID", "Latitude", "Longitude")
-    seen = violations.where("VehicleID IS NOT NULL").select(
-        "VehicleID", F.to_date("Timestamp_clean").alias("day"), record.alias("second")
-    )
-    in_day = Window.partitionBy("VehicleID", "day").orderBy("second")
-    same_day = seen.select("VehicleID", F.lag("second").over(in_day).alias("first"), "second")
-    days = seen.groupBy("VehicleID", "day").agg(F.min("second").alias("second"), F.max("second").alias("last"))
-    by_day = Window.partitionBy("VehicleID").orderBy("day")
-    next_day = days.select("VehicleID", F.lag("last").over(by_day).alias("first"), "second")
+    seen = violations.where("VehicleID IS NOT NULL").select("VehicleID", record.alias("record"))
     first, second = F.col("first"), F.col("second")
     hours = (F.unix_micros(second["Timestamp_clean"]) - F.unix_micros(first["Timestamp_clean"])) / 3.6e9
     return (
-        same_day.unionByName(next_day)
-        .where("first IS NOT NULL")
+        successive(seen, "VehicleID", "record")
         .withColumn("distance_km", great_circle_km(first, second))
         .where(F.col("distance_km") > slack_km + max_kmh * hours)
         .select(

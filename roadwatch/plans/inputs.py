@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.config import tune_for_jobs
 from roadwatch.operators.cleaning import clean_violations
+from roadwatch.operators.inference import Detector, window_detector
 from roadwatch.schema import DETECTION_SCHEMA
 from roadwatch.sources.feed import read_violation_feed, table_path
 
@@ -39,3 +42,9 @@ def camera_media(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_for_jobs(spark)
     return spark.read.parquet(table_path(data_dir, "video_frames"))
+
+
+def stored_detector(spark: SparkSession, data_dir: str) -> Callable[[], Detector]:
+    """The detector whose windows are stored with the data."""
+    tune_for_jobs(spark)
+    return window_detector(spark.read.parquet(table_path(data_dir, "detector_weights")))

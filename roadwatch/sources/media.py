@@ -2,23 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fnmatch import fnmatch
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadwatch.schema import IMAGE_TYPE
+
+IMAGE_NAMES = ("*.jpg", "*.jpeg", "*.png")
+
+
+def _files_without_content(spark: SparkSession, path: str) -> DataFrame:
+    """The ``origin`` of each empty image file under ``path``, which Spark's scans pass over.
+
+    The folders directly under ``path`` are listed in tasks.
+    """
+    uri = (path if "://" in path or path.startswith("file:") else f"file://{path}").rstrip("/")
+    store, root = fs.FileSystem.from_uri(uri)
+    prefix = uri.removesuffix(root)
+    inside = store.get_file_info(fs.FileSelector(root))
+    folders = [(root, False), *((info.path, True) for info in inside if info.type == fs.FileType.Directory)]
+
+    def empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for row in batch.to_pylist():
+                files = store.get_file_info(fs.FileSelector(row["folder"], recursive=row["below"]))
+                found = [f"{prefix}{f.path}" for f in files if f.size == 0 and any(fnmatch(f.base_name, n) for n in IMAGE_NAMES)]
+                yield pa.RecordBatch.from_pydict({"origin": pa.array(found, pa.string())})
+
+    listed = spark.createDataFrame(folders, "folder string, below boolean")
+    return listed.repartition(spark.sparkContext.defaultParallelism).mapInArrow(empty, "origin string")
+
 
-def read_images(spark: SparkSession, path: str, glob: str = "*.{jpg,jpeg,png}") -> DataFrame:
+def read_images(spark: SparkSession, path: str) -> DataFrame:
     """Decode the JPEG and PNG files under ``path`` to BGR image structs.
 
-    Files that fail to decode are kept with height, width and channels -1 so
-    that ``frame_inventory`` can report them.  The rows get the frame layout
+    Files that fail to decode, empty ones included, are kept with height, width and
+    channels -1 so that ``frame_inventory`` can report them.  The rows get the frame layout
     used everywhere else: ``media_id`` (the file path) and ``frame_idx`` 0.
     """
     images = (
         spark.read.format("image")
         .option("dropInvalid", False)
-        .option("pathGlobFilter", glob)
+        .option("pathGlobFilter", "*.{jpg,jpeg,png}")
         .option("recursiveFileLookup", True)
         .load(path)
     )
+    nothing = [F.lit(-1)] * 4
+    broken = F.struct("origin", *nothing, F.lit(b"")).cast(IMAGE_TYPE).alias("image")
+    images = images.unionByName(_files_without_content(spark, path).select(broken))
     return images.select(
         F.col("image.origin").alias("media_id"),
         F.lit(0).cast("bigint").alias("frame_idx"),

@@ -9,10 +9,13 @@ import sys
 import zlib
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 
 from roadwatch.operators import dedup, detections as D
-from roadwatch.operators.inference import detect_objects, image_to_array
+from roadwatch.operators.inference import detect_objects, image_to_array, window_detector
+from roadwatch.operators.ordering import successive
+from roadwatch.operators.tracking import object_violations
 from roadwatch.schema import DETECTION_SCHEMA
 from roadwatch.sources.media import read_images
 
@@ -147,15 +150,119 @@ def test_images_decode_to_bgr_and_detection_skips_broken_frames(spark, tmp_path)
     assert [r["media_id"].rsplit("/", 1)[-1] for r in violations] == ["green.png"]
 
 
-def test_detect_media_violations_over_stored_frames(spark, small_dir, scratch):
-    from roadwatch.plans.detection_jobs import detect_media_violations, frame_inventory
+def test_media_violations_go_on_after_a_stop(spark, small_dir, scratch):
+    from roadwatch.plans.detection_jobs import DetectionRun, find_media_violations, frame_inventory
+    from roadwatch.plans.inputs import video_frames
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    out = detect_media_violations(spark, small_dir, _StubDetector, scratch)
-    valid = frame_inventory(spark, small_dir).where("is_valid")
+    out = find_media_violations(spark, small_dir, _StubDetector, f"{scratch}/whole")
+    frames = video_frames(spark, small_dir).cache()
+    whole = DetectionRun(spark, f"{scratch}/whole/frame_detections").done.read("boxes")
     # The stub finds one car per frame; cars above 0.4 green share become violations.
-    stored = spark.read.parquet(f"{scratch}/frame_detections")
-    assert stored.count() == valid.count()
-    expected = stored.where("boxes[0].confidence > 0.4").count()
-    assert out.count() == expected
+    assert whole.count() == frame_inventory(spark, small_dir).where("is_valid").count()
+    assert out.count() == whole.where("boxes[0].confidence > 0.4").count() > 0
     assert set(r["violation_type"] for r in out.collect()) <= {"vehicle_detected"}
+
+    run = DetectionRun(spark, f"{scratch}/parts", group_size=frames.count() // 3)
+    commit, commits = run.done.commit, []
+
+    def stop_at_second(runs):
+        commits.append(runs)
+        if len(commits) == 2:
+            raise KeyboardInterrupt
+        commit(runs)
+
+    run.done.commit = stop_at_second
+    with pytest.raises(KeyboardInterrupt):
+        run.run(frames, _StubDetector)
+    first = run.done.read("boxes").select("media_id", "frame_idx", "run_at").collect()
+    parts = DetectionRun(spark, f"{scratch}/parts", group_size=1).run(frames, _StubDetector)
+    kept = parts.select("media_id", "frame_idx", "run_at").collect()
+    assert 0 < len(first) < len(kept) and set(first) <= set(kept)  # not scored again
+    rows = lambda df: sorted(df.select("media_id", "frame_idx", "boxes").collect())
+    assert rows(parts) == rows(whole)
+
+
+def test_windows_are_found_where_a_plain_loop_finds_them(spark):
+    rng = np.random.default_rng(3)
+    windows = [(2, 3, 2, -500), (7, 1, 4, 0), (0, 4, 4, 900), (1, 9, 9, 0)]  # the last fits no frame
+    rows = [(c, h, w, b, rng.integers(-127, 128, h * w * 3).tolist()) for c, h, w, b in windows]
+    weights = spark.createDataFrame(rows, "class_id long, window_height int, window_width int, bias int, weights array<int>")
+    sizes = [(6, 7), (5, 5), (6, 7), (1, 1), (8, 4)]
+    frames = [rng.integers(0, 256, (*size, 3)).astype(np.uint8) for size in sizes] + [np.full((6, 6, 3), 9, np.uint8)]
+    table = spark.createDataFrame(
+        [("m", i, ("", f.shape[0], f.shape[1], 3, 16, f.tobytes())) for i, f in enumerate(frames)] + [("m", 9, ("", -1, -1, -1, -1, b""))],
+        "media_id string, frame_idx long, image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>",
+    )
+    found = {r["frame_idx"]: r["boxes"] for r in detect_objects(table, window_detector(weights, scale=2000.0)).collect()}
+    assert found.keys() == set(range(len(frames)))
+    for i, frame in enumerate(frames):
+        expected = []
+        for class_id, h, w, bias, values in rows:
+            hits = []
+            for y in range(frame.shape[0] - h + 1):
+                for x in range(frame.shape[1] - w + 1):
+                    score = bias + sum(int(a) * b for a, b in zip(frame[y : y + h, x : x + w].ravel(), values))
+                    if 1 / (1 + np.exp(-score / 2000)) >= 0.25:
+                        hits.append((-score, y, x))
+            kept = []
+            for less, y, x in sorted(hits):
+                if all(2 * max(h - abs(y - b), 0) * max(w - abs(x - c), 0) <= h * w for _, b, c in kept):
+                    kept.append((less, y, x))
+            expected += [(less, class_id, y, x, h, w) for less, y, x in kept]
+        expected = [(c, 1 / (1 + np.exp(s / 2000)), x, y, x + w, y + h) for s, c, y, x, h, w in sorted(expected)]
+        assert [tuple(box) for box in found[i]] == [pytest.approx(box, rel=1e-6) for box in expected]
+    assert sum(map(len, found.values())) > 10
+
+
+def test_objects_are_followed_through_frames(spark):
+    rng = random.Random(8)
+    size = {0: (4, 4), 2: (6, 3), 7: (4, 4), 99: (4, 4)}
+    frames = {}
+    for media in ("a", "b"):
+        for idx in sorted(rng.sample(range(100), 40)):
+            boxes = [(c, float(np.float32(rng.random())), float(rng.randint(0, 8)), float(rng.randint(0, 5))) for c in rng.choices(list(size), k=rng.randint(0, 7))]
+            frames[media, idx] = [(c, p, x, y, x + size[c][0], y + size[c][1]) for c, p, x, y in boxes]
+    names, objects = dict(CLASSES), []
+    for media in ("a", "b"):
+        before, tracks = [], []
+        for idx in sorted(i for m, i in frames if m == media):
+            boxes, pairs = frames[media, idx], []
+            for i, a in enumerate(before):
+                for j, b in enumerate(boxes):
+                    shared = max(min(a[4], b[4]) - max(a[2], b[2]), 0) * max(min(a[5], b[5]) - max(a[3], b[3]), 0)
+                    if a[0] == b[0] and 2 * shared > size[a[0]][0] * size[a[0]][1]:
+                        pairs.append((-shared, i, j))
+            chosen = {}
+            for _, i, j in sorted(pairs):
+                if i not in chosen.values() and j not in chosen:
+                    chosen[j] = i
+            now = [tracks[chosen[j]] if j in chosen else [] for j in range(len(boxes))]
+            for track, box in zip(now, boxes):
+                if not track:
+                    objects.append((media, track))
+                track.append((idx, *box))
+            before, tracks = boxes, now
+    expected = []
+    for media, track in objects:
+        label, best = names.get(track[0][1]), max(t[2] for t in track)
+        kind = {"person": "no_helmet", "car": "vehicle_detected"}.get(label)
+        if kind and best > 0.4:
+            expected.append((media, kind, label, best, track[0][0], track[-1][0], len(track)))
+    table = spark.createDataFrame([(m, i, RUN, "t", boxes) for (m, i), boxes in frames.items()], DETECTION_SCHEMA)
+    found = object_violations(table.repartition(6), _labels(spark)).collect()
+    assert sorted(map(tuple, found)) == sorted(expected) and max(r["frames"] for r in found) > 2
+
+
+def test_successive_records_of_one_very_frequent_key(spark):
+    rng = random.Random(9)
+    rows = [(None if rng.random() < 0.1 else "busy" if rng.random() < 0.6 else f"k{rng.randint(0, 50)}", (rng.randint(0, 500), i)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "key string, record struct<at: int, id: int>").repartition(7)
+    expected, last = [], {}
+    for key, record in sorted(rows, key=lambda r: r[1]):
+        if key in last:
+            expected.append((key, last[key], record))
+        last[key] = record
+    order = lambda rows: sorted(rows, key=lambda r: (r[0] or "", r[2]))
+    found = [(r["key"], tuple(r["first"]), tuple(r["second"])) for r in successive(table, "key", "record").collect()]
+    assert order(found) == order(expected)

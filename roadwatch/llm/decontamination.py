@@ -23,11 +23,14 @@ from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import islice
 from types import MappingProxyType
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.common import stored
+
 #: Share of an item's own BM25 score that a passage must reach.
 MIN_SCORE = 0.8
 #: Words in a shingle, and the share of an item's shingles a passage must hold.
@@ -63,31 +66,48 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return body, ""
 
 
+class Statistics(NamedTuple):
+    """What BM25 weights depend on: the number of items, their mean and greatest length in
+    words, and how many hold each word."""
+
+    n_items: int
+    mean: float
+    longest: int
+    holding: Mapping[str, int]
+
+
 class ItemIndex:
-    """BM25 index of test items with the maximum weight of every posting block."""
+    """BM25 index of test items with the maximum weight of every posting block.
+
+    ``whole`` describes all items where these are a part of them, so that an item weighs and
+    is found the same whatever it is indexed with.
+    """
 
-    def __init__(self, items: list[tuple[object, str]], common: Mapping[str, int] = MappingProxyType({})):
+    def __init__(
+        self, items: list[tuple[object, str]], common: Mapping[str, int] = MappingProxyType({}), whole: Statistics | None = None
+    ):
         self.items = [(key, text.lower()) for key, text in items if text and _words(text)]
         counts = [Counter(_words(text)) for _, text in self.items]
         lengths = [c.total() for c in counts]
-        mean = sum(lengths) / max(1, len(lengths))
-        holding = Counter(word for c in counts for word in c)
-        self.passage = max(lengths, default=1)
+        if whole is None:
+            holding = Counter(word for c in counts for word in c)
+            whole = Statistics(len(counts), sum(lengths) / max(1, len(lengths)), max(lengths, default=1), holding)
+        n_items, mean, self.passage, holding = whole
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.groups: list[list[set[str]]] = []
         self.items_of: dict[str, list[int]] = defaultdict(list)  # by the words of first groups
         for item, (count, length) in enumerate(zip(counts, lengths, strict=True)):
             weight = {
-                word: math.log(1 + (len(counts) - holding[word] + 0.5) / (holding[word] + 0.5))
+                word: math.log(1 + (n_items - holding[word] + 0.5) / (holding[word] + 0.5))
                 * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean))
                 for word, n in count.items()
             }  # as shares of the item's score with itself
-            whole = sum(weight.values())
+            total = sum(weight.values())
             groups, group, covered = [], set(), 0.0
             for word in sorted(weight, key=lambda w: (common.get(w, 0), -len(w), w)):
-                postings[word].append((item, weight[word] / whole))
+                postings[word].append((item, weight[word] / total))
                 group.add(word)
-                covered += weight[word] / whole
+                covered += weight[word] / total
                 if covered > 1 - MIN_SCORE + 1e-6:
                     groups.append(group)
                     group, covered = set(), 0.0
@@ -187,10 +207,26 @@ def _common_words(docs: DataFrame, text_col: str) -> dict[str, int]:
 
 
 def _indexes(items: DataFrame, id_col: str, text_col: str, common: Mapping[str, int]) -> Iterator[ItemIndex]:
-    """Indexes over all items, each of bounded size."""
-    rows = items.select(id_col, text_col).toLocalIterator()
+    """Indexes over all items, each of bounded size and with the weights of all items."""
+
+    @F.arrow_udf("array<string>")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([_words((t.as_py() or "").lower()) for t in texts], pa.list_(pa.string()))
+
+    spark = items.sparkSession
+    cut = stored(items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), words(text_col).alias("words")), "items")
+    size = F.size("words")
+    n_items, mean, longest = cut.where(size > 0).agg(F.count("*"), F.avg(size), F.max(size)).first()
+    counts = cut.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counts = stored(counts, "item-words") if n_items > ITEMS_AT_ONCE else counts
+    rows = cut.where(size > 0).select("id", "text").toLocalIterator()
     while block := list(islice(rows, ITEMS_AT_ONCE)):
-        yield ItemIndex([tuple(row) for row in block], common)
+        whole = None
+        if n_items > ITEMS_AT_ONCE:
+            held = {(word,) for _, text in block for word in _words(text.lower())}
+            found = counts.join(spark.createDataFrame(list(held), "word string"), "word").toLocalIterator()
+            whole = Statistics(n_items, mean, longest, {row["word"]: row["n"] for row in found})
+        yield ItemIndex([tuple(row) for row in block], common, whole)
 
 
 def _found(text: Column, index: ItemIndex, id_type: str, spark) -> Column:

@@ -9,6 +9,7 @@ that a filter as full as that language's gives by chance, and the largest wins.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,14 +34,20 @@ CHARS_AT_ONCE = 1 << 20
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: The eight bits of every byte, lowest first.
 _BITS = np.arange(256)[:, None] >> np.arange(8) & 1
-_letter = re.compile(r"[^\W\d_]").search
-_not_letters = re.compile(r"[\W\d_]+")
+#: Characters of words that are neither letters nor decimal digits: fractions,
+#: superscripts, Roman numerals and other numbers.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_letter = re.compile(rf"[^\W\d_{_NUMBERS}]").search
+_not_letters = re.compile(rf"[\W\d_{_NUMBERS}]+")
 
 
-def ngram_keys(text: str) -> np.ndarray:
-    """A 64-bit key for every n-gram of the lower-case letters of ``text``; words
-    are kept apart, and framed, by one space."""
-    letters = f" {_not_letters.sub(' ', text.lower()).strip()} "
+def framed_letters(text: str) -> str:
+    """The lower-case letters of ``text``; words are kept apart, and framed, by one space."""
+    return f" {_not_letters.sub(' ', text.lower()).strip()} "
+
+
+def ngram_keys(letters: str) -> np.ndarray:
+    """A 64-bit key for every n-gram of framed letters."""
     codes = np.frombuffer(letters.encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
     keys = np.zeros(max(0, len(codes) - NGRAM + 1), np.uint64)
     for i in range(NGRAM):
@@ -76,8 +83,9 @@ class LanguageFilters:
         if not text or not self.languages or not _letter(text):
             return UNDETERMINED, 0.0
         counts, total = np.zeros(len(self.languages)), 0
-        for start in range(0, len(text), CHARS_AT_ONCE):
-            keys = ngram_keys(text[start : start + CHARS_AT_ONCE])
+        letters = framed_letters(text)
+        for start in range(0, len(letters), CHARS_AT_ONCE):
+            keys = ngram_keys(letters[start : start + CHARS_AT_ONCE + NGRAM - 1])
             slots = [_slots(keys, nth) for nth in range(HASHES)]
             for lane, mask in enumerate(self.masks):
                 found = mask[slots[0]]
@@ -111,7 +119,7 @@ def learn_filters(
 
     @F.arrow_udf("array<long>")
     def keys(texts: pa.Array) -> pa.Array:
-        found = [np.unique(ngram_keys(t.as_py() or "")).view(np.int64) for t in texts]
+        found = [np.unique(ngram_keys(framed_letters(t.as_py() or ""))).view(np.int64) for t in texts]
         return pa.array(found, pa.list_(pa.int64()))
 
     sample = stored(

@@ -20,7 +20,9 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -113,9 +115,12 @@ def _class_counts(text: str) -> list[int]:
 def _random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans of candidates outside ``taken`` that are random, not ordinary text."""
     candidates, runs = [], []
+    taken = sorted(taken)
+    starts = [start for start, _ in taken]
+    reach = [0, *accumulate((end for _, end in taken), max)]  # how far the first spans go
     for match in CANDIDATE.finditer(text):
         runs.append(("", *match.span()))
-        if all(match.end() <= start or end <= match.start() for start, end in taken):
+        if reach[bisect_left(starts, match.end())] <= match.start():
             body = match[0].rstrip("=")
             alphabet = next((a for a in ALPHABETS if set(body) <= set(a)), None)
             if alphabet and not body.isdigit():

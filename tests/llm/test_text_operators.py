@@ -128,7 +128,7 @@ def test_many_keys_do_not_hide_each_other(n_keys, n_words):
     assert found <= set(keys) and len(found) >= 0.97 * n_keys
 
 
-def test_leaked_items_are_found_and_others_not(spark, odd_docs):
+def test_leaked_items_are_found_and_others_not(spark, odd_docs, monkeypatch):
     rng = random.Random(4)
     items = [(i, prose(rng, 30)) for i in range(60)] + [(60, None), (61, ""), (62, None)]
     bench = spark.createDataFrame(items, "item_id int, text string")
@@ -138,6 +138,9 @@ def test_leaked_items_are_found_and_others_not(spark, odd_docs):
     found = decontamination.find_leaks(docs, bench).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(30)]
     assert decontamination.drop_leaking_documents(docs, bench).count() == 30
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 7)  # many indexes find and score the same
+    assert sorted(decontamination.find_leaks(docs, bench).collect()) == sorted(found)
+    monkeypatch.undo()
     assert decontamination.find_leaks(odd_docs, bench.limit(0)).count() == 0
     assert decontamination.drop_leaking_documents(odd_docs, bench).count() == odd_docs.count()
 
@@ -278,3 +281,39 @@ def test_archives_give_back_every_page(spark):
         assert row["refers_to"] == ("<urn:page:7>" if i in (0, 1) else None)
         assert row["payload"] == (None if i in (0, 1) else data)
     assert warc.read_records(warc.normalise_archives(warc.write_archives(pages.limit(0)))).count() == 0
+
+
+def test_known_patterns_of_secrets_match_plain_rules():
+    """Made-up credentials between other text, with patterns inside each other."""
+    rng = random.Random(31)
+    parts = ["password", "TOKEN", "api_key", "Secret", "=", ": ", '"', " ", "x", "é", "AKIA", "A1B2C3D4", "0a1b2c3d", "deadbeef" * 2, "+/", "\n"]
+    for _ in range(400):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 40)))
+        expected = []
+        for m in re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A):
+            expected += [("assign", *m.span())] * (len(m[2]) >= 12)
+        expected += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        expected += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        expected.sort(key=lambda s: (s[1], ("assign", "access", "hex").index(s[0])))
+        found = secrets.find_secrets(text)
+        assert [s for s in found if s[0] != "random"] == expected
+        for kind, start, end in found:
+            assert kind != "random" or all(end <= a or b <= start for _, a, b in expected)
+
+
+def test_language_filters_match_exact_sets_of_ngrams(monkeypatch):
+    rng = random.Random(32)
+    texts = {lang: prose(random.Random(seed), 3000).translate(str.maketrans("aeiou", vowels)) for seed, (lang, vowels) in enumerate({"xa": "aeiou", "xb": "áéíóú", "xc": "ααεοω"}.items())}
+    grams = lambda text: [text[i : i + 4] for i in range(len(text) - 3)]
+    sets = {lang: set(grams(language_id.framed_letters(text))) for lang, text in texts.items()}
+    filters = language_id.LanguageFilters.build({lang: language_id.ngram_keys(language_id.framed_letters(text)) for lang, text in texts.items()})
+    mixed = [" ".join(rng.sample(texts[rng.choice(list(texts))].split(), rng.randint(1, 60)) + rng.sample(texts["xa"].split(), 5)) for _ in range(100)]
+    for chars in (language_id.CHARS_AT_ONCE, 10):
+        monkeypatch.setattr(language_id, "CHARS_AT_ONCE", chars)  # long texts are looked up in parts
+        for text in mixed:
+            found = grams(language_id.framed_letters(text))
+            counts = {lang: sum(g in known for g in found) for lang, known in sets.items()}
+            lang, score = filters.predict(text)
+            assert counts[lang] == max(counts.values()) and score == pytest.approx(counts[lang] / sum(counts.values()), abs=0.01)
+    for text in ("½ ²", "Ⅷ ⅷ", "12_3", "٣", "①", "\u0301"):
+        assert filters.predict(text) == ("und", 0.0)

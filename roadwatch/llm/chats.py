@@ -83,7 +83,7 @@ def _prefixes(said: DataFrame, part_chars: int) -> DataFrame:
     halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
     summed = stored(
         said.drop("said")
-        .join(F.broadcast(places), ["conv", "block"], "left")
+        .join(places, ["conv", "block"], "left")
         .withColumn("n_turns", F.row_number().over(in_block) + before("turns"))
         .select(
             "conv",
@@ -99,7 +99,7 @@ def _prefixes(said: DataFrame, part_chars: int) -> DataFrame:
     )
     totals = summed.filter("cut").groupBy("conv", "block").agg(*(F.max(s).alias(s) for s in SUMS))
     carried = stored(_carried(totals, SUMS).drop("more"), "chat-carried")
-    return summed.join(F.broadcast(carried), ["conv", "block"], "left").select(
+    return summed.join(carried, ["conv", "block"], "left").select(
         "conv", "block", "seq", "n_turns", "stretch", "last",
         F.struct(*((F.col(s) + before(s)).alias(s) for s in SUMS)).alias("hash"),
     )
@@ -158,7 +158,7 @@ def render_conversations(
     ordered = F.sort_array(F.collect_list(F.struct("seq", "said")))
     return (
         said.select("conv", "block", "seq", "said")
-        .join(F.broadcast(in_block), ["conv", "block"], "left")
+        .join(in_block, ["conv", "block"], "left")
         .select("conv", part.alias("part"), "seq", "said")
         .join(maximal, ["conv", "part"])
         .groupBy("conv", "part")

@@ -1,11 +1,13 @@
 """Stupid-backoff language-model scores, counted over the corpus itself.
 
-A word that follows another in at least ``MIN_COUNT`` places of the corpus scores
-the share of the first word's places it follows in; any other scores its own share
-of all words, times a penalty.  Every text begins with a start mark, which its first
-word follows.
-
-Almost every word pair of a corpus is rare, so a row per pair would cost many times
+A word that follows the words before it also in other texts scores the share of their
+places there that it follows in.  If it follows them in no other text, it scores what it
+does behind one word less, times a penalty; behind none, that is its share of all words of
+the other texts, where a word seen in no other text counts as seen once.  A text's own
+n-grams don't count for itself, or no text would ever back off.  Every text begins with a
+start mark, which its first word follows.
+
+Almost every n-gram of a corpus is rare, so a row for each would cost many times
 the text.  The documents are therefore packed in blocks.  Each block's distinct
 n-grams go, with their numbers, to the part of the count table that their hash
 names; that part adds them up, joins the sums to the n-grams asked for and returns
@@ -29,7 +31,9 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.common import stored
 
-MIN_COUNT = 2
+#: Words in the longest n-grams.  Each further word adds about half as much again to what
+#: is exchanged and stored.
+ORDER = 2
 PENALTY = 0.4
 #: Words in a block of documents; a longer text has a block of its own.
 BLOCK_WORDS = 1 << 19
@@ -96,16 +100,25 @@ def _pack(block_words: int):
     return pack
 
 
-def _ngram_hashes(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, start marks included, and of the pairs that end in each
-    word that is none."""
-    single = vocabulary.view(np.uint64)[words]
-    second = np.flatnonzero(words != START)
-    pairs = single[second - 1] * np.uint64(0x9E3779B97F4A7C15) + single[second]
-    return single, (pairs ^ pairs >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
-
+def _ngram_hashes(vocabulary: np.ndarray, words: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order`` the places where n-grams end, and their hashes.
 
-def _block_ngrams(parts: int):
+    Single words include the start marks; longer n-grams may begin with one.
+    """
+    single = vocabulary.view(np.uint64)[words]
+    place = np.arange(len(words))
+    offset = place - np.maximum.accumulate(np.where(words == START, place, 0))
+    found, hashes = [(place, single)], single
+    for n in range(2, order + 1):
+        longer = np.zeros_like(single)
+        longer[1:] = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:]
+        hashes = (longer ^ longer >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        ends = np.flatnonzero(offset >= n - 1)
+        found.append((ends, hashes[ends]))
+    return found
+
+
+def _block_ngrams(parts: int, order: int):
     """Rows (block, part, keys, times): a block's distinct n-grams in order of their
     hashes, cut where the leading bits name another part.  A key is given as the
     difference from the one before."""
@@ -115,8 +128,8 @@ def _block_ngrams(parts: int):
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, vocabulary, words in zip(*batch.columns, strict=True):
-                found = _ngram_hashes(vocabulary.values.to_numpy(), _from_bytes(words, 4))
-                hashes, times = np.unique(np.concatenate(found), return_counts=True)
+                found = _ngram_hashes(vocabulary.values.to_numpy(), _from_bytes(words, 4), order)
+                hashes, times = np.unique(np.concatenate([h for _, h in found]), return_counts=True)
                 cuts = np.searchsorted(hashes, borders)
                 keys = hashes << np.uint64(part_bits) >> np.uint64(64 - 8 * KEY_BYTES)
                 yield pa.record_batch({
@@ -140,21 +153,28 @@ def _count_part(asked: pa.Table) -> pa.Table:
     return pa.table({"block": asked["block"], "part": asked["part"], "counts": answers})
 
 
-def _score_block(total: int):
+def _score_block(total: int, order: int):
     def scores(block: pa.Table, answers: pa.Table) -> pa.Table:
         ids, vocabulary = (block[c].combine_chunks().flatten() for c in ("ids", "vocabulary"))
         words = _from_bytes(block["words"][0], 4)
-        single, pairs = _ngram_hashes(vocabulary.to_numpy(), words)
-        _, which = np.unique(np.concatenate([single, pairs]), return_inverse=True)
-        counts = np.concatenate([_from_bytes(c, 8) for c in answers.sort_by("part")["counts"]])[which]
-        alone, together = counts[: len(single)], counts[len(single) :]
-        second = np.flatnonzero(words != START)
-        share = np.where(
-            together >= MIN_COUNT, together / alone[second - 1], PENALTY * alone[second] / total
-        )
-        text = np.cumsum(words == START)[second] - 1
-        n_words = np.bincount(text, minlength=len(ids))
-        logs = np.bincount(text, np.log10(share), minlength=len(ids))
+        found = _ngram_hashes(vocabulary.to_numpy(), words, order)
+        text = np.cumsum(words == START) - 1
+        n_words = np.bincount(text, minlength=len(ids)) - 1
+        hashes, which = np.unique(np.concatenate([h for _, h in found]), return_inverse=True)
+        counts = np.concatenate([_from_bytes(c, 8) for c in answers.sort_by("part")["counts"]])
+        # without those in the text itself
+        of_text = np.concatenate([text[ends] for ends, _ in found]) * len(hashes) + which
+        _, own, times = np.unique(of_text, return_inverse=True, return_counts=True)
+        elsewhere = np.split(counts[which] - times[own], np.cumsum([len(ends) for ends, _ in found])[:-1])
+        before = elsewhere[0]
+        share = np.maximum(before, 1) / np.maximum(total - n_words[text], 1)
+        for (ends, _), together in zip(found[1:], elsewhere[1:]):
+            follows = together > 0
+            share[ends] *= PENALTY
+            share[ends[follows]] = together[follows] / before[ends[follows] - 1]
+            before = np.zeros(len(words), np.int64)
+            before[ends] = together
+        logs = np.bincount(text, np.where(words == START, 0.0, np.log10(share)), minlength=len(ids))
         mean = pa.array(logs / np.maximum(1, n_words), mask=n_words == 0)
         return pa.table({"id": ids, "n_words": pa.array(n_words, pa.int64()), "score": mean})
 
@@ -162,7 +182,7 @@ def _score_block(total: int):
 
 
 def score_texts(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_words: int = BLOCK_WORDS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """(id, n_words, score), one row per row of ``docs``: the mean base-10 logarithm
     of the backoff scores of its words, in lower case.
@@ -176,12 +196,12 @@ def score_texts(
     blocks = stored(packed.select(F.monotonically_increasing_id().alias("block"), "*"), "lm-blocks")
 
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
-    parts = max(LEAST_PARTS, 1 << (2 * total // PART_NGRAMS).bit_length())
+    parts = max(LEAST_PARTS, 1 << (order * total // PART_NGRAMS).bit_length())
     asked = blocks.select("block", "vocabulary", "words").mapInArrow(
-        _block_ngrams(parts), "block long, part int, keys binary, times binary"
+        _block_ngrams(parts, order), "block long, part int, keys binary, times binary"
     )
     counted = asked.groupBy("part").applyInArrow(_count_part, "block long, part int, counts binary")
     scored = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        _score_block(total), f"id {id_type}, n_words long, score double"
+        _score_block(total, order), f"id {id_type}, n_words long, score double"
     )
     return scored.withColumnRenamed("id", id_col)

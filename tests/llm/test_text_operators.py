@@ -219,20 +219,30 @@ def test_quality_votes_and_languages_on_held_out_documents(spark, odd_docs):
     assert quality_votes.score_quality(odd_docs, labels.limit(0)).filter("score = 0.5").count() == odd_docs.count()
 
 
-@pytest.mark.parametrize("block_words", [50, lm_scores.BLOCK_WORDS])
-def test_language_model_scores_match_plain_counts(spark, odd_docs, block_words):
+@pytest.mark.parametrize(("block_words", "order"), [(50, 2), (lm_scores.BLOCK_WORDS, 2), (50, 3)])
+def test_language_model_scores_match_plain_counts(spark, odd_docs, block_words, order):
     docs = odd_docs.filter("doc_id < 40 AND text <> 'a repeated id' OR doc_id > 899")
     texts = {r["doc_id"]: ["", *(r["text"] or "").lower().split()] for r in docs.collect()}
-    words = Counter(w for t in texts.values() for w in t[1:])
-    pairs = Counter(p for t in texts.values() for p in zip(t, t[1:], strict=False))
-    places = Counter(w for t in texts.values() for w in t)
-    for i, row in by_id(lm_scores.score_texts(docs, block_words=block_words)).items():
-        logs = [
-            math.log10(pairs[p] / places[p[0]] if pairs[p] >= 2 else 0.4 * words[p[1]] / words.total())
-            for p in zip(texts[i], texts[i][1:], strict=False)
-        ]
+    ngrams = lambda t: Counter(tuple(t[i : i + n]) for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    corpus = sum(map(ngrams, texts.values()), Counter())
+    total = sum(len(t) - 1 for t in texts.values())
+    backed_off = 0
+    for i, row in by_id(lm_scores.score_texts(docs, order=order, block_words=block_words)).items():
+        others, t, logs = corpus - ngrams(texts[i]), texts[i], []
+        for at in range(1, len(t)):
+            penalty = 1.0
+            for start in range(max(0, at + 1 - order), at):
+                if others[tuple(t[start : at + 1])]:
+                    share = others[tuple(t[start : at + 1])] / others[tuple(t[start:at])]
+                    break
+                penalty *= 0.4
+            else:
+                share = max(others[t[at],], 1) / (total - len(t) + 1)
+            backed_off += penalty < 1
+            logs.append(math.log10(penalty * share))
         assert row["n_words"] == len(logs)
         assert row["score"] == (pytest.approx(sum(logs) / len(logs)) if logs else None)
+    assert backed_off
     assert lm_scores.score_texts(odd_docs).count() == odd_docs.count()
     assert lm_scores.score_texts(odd_docs.limit(0)).count() == 0
 

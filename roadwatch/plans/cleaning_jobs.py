@@ -125,8 +125,9 @@ class CurrentTable:
         size = self.versions.read("rows", [run]).count()
         if not size:
             return
-        self.versions.commit(self.versions.runs() | {run: size})
-        due = self.versions.due_for_merging()
+        runs = self.versions.runs() | {run: size}
+        self.versions.commit(runs)
+        due = self.versions.due_for_merging(runs)
         if due:
             merged = self.versions.write(rows=self._merged(due))
             self.versions.replace_runs(due, merged, self.versions.read("rows", [merged]).count())
@@ -180,11 +181,12 @@ class IncrementalCleaner:
         arrived = raw.where(F.col("received_at").between(F.lit(first), F.lit(last)))
         rows = arrived.join(claimed.select("source_file"), "source_file", "left_semi").select(raw.columns)
         run = self.versions.write(rows=cleaning.clean_violations(rows), files=claimed)
-        self.versions.commit(self.versions.runs() | {run: n + self.versions.read("rows", [run]).count()})
-        due = self.versions.due_for_merging()
+        runs = self.versions.runs() | {run: n + self.versions.read("rows", [run]).count()}
+        self.versions.commit(runs)
+        due = self.versions.due_for_merging(runs)
         if due:
             merged = self.versions.write(rows=self.versions.read("rows", due), files=self.versions.read("files", due))
-            self.versions.replace_runs(due, merged, sum(self.versions.runs()[old] for old in due))
+            self.versions.replace_runs(due, merged, sum(runs[old] for old in due))
         return run
 
     def table(self) -> DataFrame:

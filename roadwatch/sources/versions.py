@@ -63,15 +63,15 @@ class VersionedTable:
         entries = self.spark.createDataFrame(rows, "place int, run_id string, size long").coalesce(1)
         write_table(entries, f"{self.path}/versions/version={number:012d}-{uuid.uuid4().hex}")
 
-    def due_for_merging(self) -> list[str]:
-        """The newest runs that are worth writing anew as one, if any.
+    @staticmethod
+    def due_for_merging(runs: dict[str, int]) -> list[str]:
+        """The newest of ``runs`` that are worth writing anew as one, if any.
 
         Each run left alone is several times as large as all newer ones together, so
         there are few runs and a row is rewritten few times, however many come.
         """
-        runs = list(self.runs().items())
         newer, due = 0, []
-        for run, size in reversed(runs):
+        for run, size in reversed(runs.items()):
             if due and newer < MERGE_SHARE * size:
                 break
             newer += size

@@ -17,11 +17,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from roadwatch.plans import cleaning_jobs, detection_jobs, exploration, reports, violation_tables
+from roadwatch.plans import cleaning_jobs, detection_jobs, enforcement_jobs, exploration, reports, site_counts, violation_tables
 from roadwatch.sources.sinks import write_table
 from roadwatch.streaming import jobs as streaming_jobs
 
-MODULES = (cleaning_jobs, violation_tables, reports, exploration, detection_jobs, streaming_jobs)
+MODULES = (
+    cleaning_jobs, violation_tables, site_counts, reports, exploration, enforcement_jobs, detection_jobs, streaming_jobs
+)
 # Report jobs are listed under the names of the reports they write.
 ALIASES = {"pattern_report": reports.run_pattern_report, "hotspot_report": reports.run_hotspot_report}
 

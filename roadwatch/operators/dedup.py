@@ -41,8 +41,8 @@ def duplicate_violation_ids(raw: DataFrame) -> DataFrame:
 _TIE_BREAK = ("ViolationType", "Severity", "LocationID", "VehicleID", "Latitude", "Longitude")
 
 
-def latest_versions(cleaned: DataFrame) -> DataFrame:
-    """One current record per ViolationID, the latest arrival winning.
+def latest_versions(cleaned: DataFrame, per: tuple[str, ...] = ("ViolationID",)) -> DataFrame:
+    """One current record per ViolationID (or other key), the latest arrival winning.
 
     One shuffle: Spark keeps only the best row of each id before it, so an id
     sent very often is cut down inside every task.  The order is total but for
@@ -50,7 +50,7 @@ def latest_versions(cleaned: DataFrame) -> DataFrame:
     """
     newest = [F.col(c).desc_nulls_last() for c in ("received_at", "source_file", "Timestamp_clean")]
     ties = [F.col(c).asc_nulls_last() for c in _TIE_BREAK]
-    order = Window.partitionBy("ViolationID").orderBy(*newest, *ties, F.col("Timestamp").asc_nulls_first())
+    order = Window.partitionBy(*per).orderBy(*newest, *ties, F.col("Timestamp").asc_nulls_first())
     ranked = cleaned.select(*CLEANED_COLUMNS, F.row_number().over(order).alias("_place"))
     return ranked.where("_place = 1").select(*CLEANED_COLUMNS)
 

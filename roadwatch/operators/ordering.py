@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from roadwatch.config import shared_dir
 
 
-def successive(rows: DataFrame, key: str, record: str) -> DataFrame:
+def successive(rows: DataFrame, key: str, record: str, with_first: bool = False) -> DataFrame:
     """Every record with the one directly before it of the same key: ``key``, ``first``
-    and ``second``.
+    and ``second``.  ``with_first`` adds the first record of each key, with nothing before it.
 
     ``record`` is a struct whose fields give the order.  The rows are cut into ranges of
     key and record, so a key with very many records takes several tasks; the last record of
@@ -24,7 +24,9 @@ def successive(rows: DataFrame, key: str, record: str) -> DataFrame:
     ends = ranged.groupBy(key, "_range").agg(F.min("second").alias("second"), F.max("second").alias("last"))
     across = Window.partitionBy(key).orderBy("_range")
     borders = ends.select(key, F.lag("last").over(across).alias("first"), "second")
-    return pairs.unionByName(borders).where("first IS NOT NULL")
+    if not with_first:
+        borders = borders.where("first IS NOT NULL")
+    return pairs.where("first IS NOT NULL").unionByName(borders)
 
 
 def chain_starts(links: DataFrame) -> DataFrame:

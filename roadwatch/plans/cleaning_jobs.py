@@ -152,6 +152,20 @@ def upsert_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.table()
 
 
+def take_new_files(versions: VersionedTable, raw: DataFrame) -> tuple[str, int, DataFrame] | None:
+    """Begin a run over the files that no committed run took: its id, the number of files
+    and their raw rows; None when nothing is new."""
+    arrivals = raw.groupBy("source_file").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    run = versions.write(files=arrivals.join(versions.read("files").select("source_file"), "source_file", "left_anti"))
+    files = versions.read("files", [run])
+    n, first, last = files.agg(F.count("*"), F.min("first"), F.max("last")).first()
+    if not n:
+        return None
+    # as literals the bounds let the scan skip what arrived before
+    arrived = raw.where(F.col("received_at").between(F.lit(first), F.lit(last)))
+    return run, n, arrived.join(files.select("source_file"), "source_file", "left_semi").select(raw.columns)
+
+
 class IncrementalCleaner:
     """Appends the cleaned rows of newly landed feed files, exactly once per file.
 
@@ -165,22 +179,14 @@ class IncrementalCleaner:
     def __init__(self, spark: SparkSession, root: str):
         self.versions = VersionedTable(spark, root, {"rows": CLEANED_SCHEMA, "files": FILES_SCHEMA})
 
-    def committed_files(self) -> DataFrame:
-        return self.versions.read("files").select("source_file")
-
     def run(self, raw: DataFrame) -> str | None:
         """Clean and append the rows of uncommitted files; returns the run id, or
         None when nothing is new."""
-        arrivals = raw.groupBy("source_file").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-        claim = self.versions.write(files=arrivals.join(self.committed_files(), "source_file", "left_anti"))
-        claimed = self.versions.read("files", [claim])
-        n, first, last = claimed.agg(F.count("*"), F.min("first"), F.max("last")).first()
-        if not n:
+        taken = take_new_files(self.versions, raw)
+        if taken is None:
             return None
-        # as literals the bounds let the scan skip what arrived before
-        arrived = raw.where(F.col("received_at").between(F.lit(first), F.lit(last)))
-        rows = arrived.join(claimed.select("source_file"), "source_file", "left_semi").select(raw.columns)
-        run = self.versions.write(rows=cleaning.clean_violations(rows), files=claimed)
+        run, n, rows = taken
+        self.versions.write(run, rows=cleaning.clean_violations(rows))
         runs = self.versions.runs() | {run: n + self.versions.read("rows", [run]).count()}
         self.versions.commit(runs)
         due = self.versions.due_for_merging(runs)

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.config import new_run_dir
-from roadwatch.operators import cleaning, enforcement, recovery
+from roadwatch.operators import cleaning, enforcement, history, offences, recovery
 from roadwatch.plans.cleaning_jobs import upsert_cleaned_violations
-from roadwatch.plans.inputs import camera_media, raw_violations
+from roadwatch.plans.inputs import camera_media, cleaned_violations, raw_violations
 from roadwatch.schema import RAW_COLUMNS
 from roadwatch.sources.sinks import write_table
 
@@ -40,3 +40,13 @@ def cloned_plate_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_site_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per site and day expected in the four weeks after the training period."""
     return enforcement.forecast_by_site(upsert_cleaned_violations(spark, data_dir), TRAIN_FROM, TRAIN_TO)
+
+
+def violation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each violation with the period in which it was current."""
+    return history.version_periods(cleaned_violations(spark, data_dir))
+
+
+def offence_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which offences the same vehicles tend to commit, as rules with confidence and lift."""
+    return offences.offence_rules(upsert_cleaned_violations(spark, data_dir))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
 The ``.sql`` files in ``sql/`` read the input tables under their own names.
-Shared steps are files too (cleaned rows, features, reject reasons, the
+Shared steps are files too (cleaned rows, features, current versions, reject reasons, the
 exploration view, exploded boxes and detected violations); a query file uses
 them by name and :func:`reference_sql` prepends the ones it needs as CTEs.
 These are tests of the Spark jobs, not part of them.
@@ -18,6 +18,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 SHARED_STEPS = {
     "cleaned": "cleaned_violations",
     "featured": "featured_violations",
+    "current_versions": "current_violation_versions",
     "reasons": "raw_reject_reasons",
     "explored": "exploration_view_rows",
     "boxes": "box_rows",

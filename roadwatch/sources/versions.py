@@ -49,9 +49,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schemas[kind])
         return self.spark.read.schema(self.schemas[kind]).parquet(*paths)
 
-    def write(self, **rows: DataFrame) -> str:
-        """Write the rows of a new run, which no reader sees yet; its id."""
-        run = uuid.uuid4().hex
+    def write(self, run: str | None = None, **rows: DataFrame) -> str:
+        """Write rows of a new run, or more of one begun before; no reader sees them yet.
+        Returns its id."""
+        run = run or uuid.uuid4().hex
         for kind, df in rows.items():
             write_table(df, f"{self.path}/data/run_id={run}/{kind}")
         return run

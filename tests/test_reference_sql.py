@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff
-from roadwatch.plans import cleaning_jobs, detection_jobs, exploration, reports, violation_tables
+from roadwatch.plans import cleaning_jobs, detection_jobs, enforcement_jobs, exploration, reports, site_counts, violation_tables
 from roadwatch.plans.reference_sql import reference_sql
 from roadwatch.streaming import jobs as streaming_jobs
 
@@ -20,6 +20,9 @@ CASES = [
     (cleaning_jobs.write_cleaned_by_date, "cleaned_rows_by_date"),
     (cleaning_jobs.upsert_cleaned_violations, "current_violation_versions"),
     (cleaning_jobs.incremental_clean_violations, "cleaned_rows"),
+    (site_counts.refresh_violation_counts, "current_site_day_counts"),
+    (enforcement_jobs.violation_history, "violation_version_periods"),
+    (enforcement_jobs.offence_combinations, "offence_rules"),
     (violation_tables.time_features, "violation_time_features"),
     (violation_tables.grid_cells, "violation_grid_cells"),
     (violation_tables.count_by_hour, "hourly_violation_counts"),

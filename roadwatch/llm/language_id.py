@@ -9,7 +9,6 @@ that a filter as full as that language's gives by chance, and the largest wins.
 from __future__ import annotations
 
 import re
-import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,14 +34,18 @@ _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: The eight bits of every byte, lowest first.
 _BITS = np.arange(256)[:, None] >> np.arange(8) & 1
 #: Characters of words that are neither letters nor decimal digits: fractions,
-#: superscripts, Roman numerals and other numbers.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_letter = re.compile(rf"[^\W\d_{_NUMBERS}]").search
-_not_letters = re.compile(rf"[\W\d_{_NUMBERS}]+")
+#: superscripts, Roman numerals and other numbers.  Those beyond U+FFFF are told apart
+#: one by one, as they would make this pattern very slow.
+_NUMBERS = "".join(c for c in map(chr, range(1 << 16)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_number = re.compile(f"[{_NUMBERS}]")
+_beyond = re.compile("[\U00010000-\U0010FFFF]")
+_not_letters = re.compile(r"[\W\d_]+")
 
 
 def framed_letters(text: str) -> str:
     """The lower-case letters of ``text``; words are kept apart, and framed, by one space."""
+    if not text.isascii():
+        text = _beyond.sub(lambda m: m[0] if m[0].isalpha() else " ", _number.sub(" ", text))
     return f" {_not_letters.sub(' ', text.lower()).strip()} "
 
 
@@ -80,10 +83,10 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and its share of all languages' corrected counts."""
-        if not text or not self.languages or not _letter(text):
+        letters = framed_letters(text or "")
+        if not self.languages or letters.isspace():
             return UNDETERMINED, 0.0
         counts, total = np.zeros(len(self.languages)), 0
-        letters = framed_letters(text)
         for start in range(0, len(letters), CHARS_AT_ONCE):
             keys = ngram_keys(letters[start : start + CHARS_AT_ONCE + NGRAM - 1])
             slots = [_slots(keys, nth) for nth in range(HASHES)]

@@ -325,5 +325,5 @@ def test_language_filters_match_exact_sets_of_ngrams(monkeypatch):
             counts = {lang: sum(g in known for g in found) for lang, known in sets.items()}
             lang, score = filters.predict(text)
             assert counts[lang] == max(counts.values()) and score == pytest.approx(counts[lang] / sum(counts.values()), abs=0.01)
-    for text in ("½ ²", "Ⅷ ⅷ", "12_3", "٣", "①", "\u0301"):
+    for text in ("½ ²", "Ⅷ ⅷ", "12_3", "٣", "①", "\u0301", "\U0001F100"):
         assert filters.predict(text) == ("und", 0.0)

@@ -35,7 +35,7 @@ def ingest_violation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_cleaned(raw: DataFrame, path: str) -> None:
-    """Clean ``raw`` and replace the cleaned Parquet table at ``path``.
+    """Clean ``raw`` and write the cleaned Parquet table to ``path``.
 
     A single scan stage: parse, validate and write, with no shuffle.
     """
@@ -79,7 +79,7 @@ def with_event_date(cleaned: DataFrame) -> DataFrame:
 
 
 def write_by_date(cleaned: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path``, partitioned by event date.
+    """Write a dataset to ``path``, partitioned by event date.
 
     Rows are range-partitioned on (event_date, received_at) first: each task
     then writes a contiguous run of dates, and a date holding a large share

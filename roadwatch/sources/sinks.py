@@ -1,7 +1,8 @@
 """Writing result tables and exports.
 
 Exports are written as part files by every task in parallel; a single file
-would funnel all rows through one task.
+would funnel all rows through one task.  Nothing here replaces what is already at a
+path: writing there fails and leaves it untouched.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from roadwatch.schema import CSV_TIMESTAMP_FORMAT
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the Parquet dataset at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet dataset at ``path``."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -27,7 +28,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     An empty result still gets a header and the full column list.
     """
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
@@ -52,7 +53,7 @@ def export_json(df: DataFrame, path: str) -> None:
     ]
     (
         df.select(*cols)
-        .write.mode("overwrite")
+        .write
         .option("ignoreNullFields", False)
         .option("encoding", "UTF-8")
         .json(path)

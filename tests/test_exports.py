@@ -6,6 +6,9 @@ import datetime as dt
 import glob
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from roadwatch.sources.feed import read_export_csv, read_result
 from roadwatch.sources.sinks import export_csv, export_json, write_table
 
@@ -50,8 +53,9 @@ def test_json_records_with_explicit_nulls_and_millis(spark, scratch):
 def test_parquet_round_trip_and_missing_results(spark, scratch):
     df = spark.createDataFrame(ROWS, SCHEMA)
     write_table(df, f"{scratch}/tables/t")
-    write_table(df.limit(1), f"{scratch}/tables/t")  # a rewrite replaces the table
-    assert read_result(spark, f"{scratch}/tables", "t").count() == 1
+    with pytest.raises(AnalysisException):  # what is there stays
+        write_table(df.limit(1), f"{scratch}/tables/t")
+    assert read_result(spark, f"{scratch}/tables", "t").count() == len(ROWS)
     assert read_result(spark, f"{scratch}/tables", "never_written") is None
 
 

@@ -17,8 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadwatch.config import new_run_dir
-from roadwatch.operators import clustering, crosstab, hotspots, ranking
+from roadwatch.operators import clustering, crosstab, dense_areas, hotspots, ranking
 from roadwatch.operators.features import has_coordinates, with_grid_cells, with_time_features
+from roadwatch.plans.cleaning_jobs import upsert_cleaned_violations
 from roadwatch.plans.inputs import cleaned_violations
 from roadwatch.sources.sinks import write_table
 
@@ -175,3 +176,9 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster cost for k = 2..8, to choose the number of clusters."""
     points = clustering.coordinate_points(cleaned_violations(spark, data_dir)).select(*clustering.POINT)
     return clustering.cost_by_k(points, range(2, 9))
+
+
+def dense_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where at least 0.3 % of the current violations lie within 300 m, and the
+    violations in and around them."""
+    return dense_areas.dense_hotspots(upsert_cleaned_violations(spark, data_dir))

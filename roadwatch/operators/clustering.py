@@ -3,20 +3,23 @@
 The points are first folded into micro-cells of 10^-3 degrees (about 110 m):
 one row per occupied cell with its point count and the mean of its points.
 Points that occupy few cells are told apart exactly instead.
-MLlib fits weighted k-means (k-means|| start, Lloyd iterations) on those
-centroids, whose number is bounded by the area covered, not by the number
-of violations; the weighted objective equals the point objective up to a
-constant.  Exact Lloyd steps over the individual points then refine the
-centres until each is the mean of the points nearest to it (a few passes
-from that start), and the centres are numbered by ascending latitude, then
-longitude.  The nearest-centre assignment is one JVM expression over the k
+MLlib fits weighted k-means (k-means|| start, Lloyd iterations) from several
+starts on the centroids of districts, cells ten times as wide, whose number is
+bounded by the area covered, not by the number of violations; the weighted
+objective equals the point objective up to a constant.  Exact Lloyd steps over
+the micro-cells and then over the individual points refine the best centres
+until each is the mean of the points nearest to it (a few passes over the
+points), and the centres are numbered by ascending latitude, then longitude.  The nearest-centre assignment is one JVM expression over the k
 centre literals; only the k centres ever reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -57,15 +60,29 @@ def nearest_center(centers) -> Column:
 
 
 def _member_means(points: DataFrame, models: dict[int, list]) -> dict[int, list]:
-    """The mean of the members of each centre, for several models in one aggregation."""
-    nearest = [F.struct(F.lit(k).alias("k"), nearest_center(centers).alias("c")) for k, centers in models.items()]
-    means = (
-        points.select(F.explode(F.array(*nearest)).alias("of"), *POINT)
-        .groupBy("of")
-        .agg(F.avg(POINT[0]).alias("a"), F.avg(POINT[1]).alias("b"))
-        .collect()
-    )
-    return {k: sorted((r["a"], r["b"]) for r in means if r["of"]["k"] == k) for k in models}
+    """The mean of the members of each centre, for several models in one pass.
+
+    Each task adds up its own points, by their weight ``w`` if they have one, and hands on
+    a row per centre.
+    """
+    weighted = "w" in points.columns
+    places = {k: np.array(centers) for k, centers in models.items()}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros((3, len(centers))) for k, centers in places.items()}
+        for batch in batches:
+            lat, lon = (batch[c].to_numpy(zero_copy_only=False) for c in POINT)
+            w = batch["w"].to_numpy(zero_copy_only=False) if weighted else np.ones(len(lat))
+            parts = (w, w * lat, w * lon)
+            for k, centers in places.items():
+                nearest = np.argmin([(lat - a) ** 2 + (lon - b) ** 2 for a, b in centers], axis=0)
+                sums[k] += [np.bincount(nearest, part, len(centers)) for part in parts]
+        rows = [(k, c, *sums[k][:, c].tolist()) for k in places for c in range(len(places[k]))]
+        yield pa.RecordBatch.from_pydict(dict(zip(("k", "c", "w", "a", "b"), map(pa.array, zip(*rows)))))
+
+    sums = points.select(*POINT, *(["w"] if weighted else [])).mapInArrow(add_up, "k long, c long, w double, a double, b double")
+    means = sums.groupBy("k", "c").agg(*(F.sum(c).alias(c) for c in ("w", "a", "b"))).where("w > 0").collect()
+    return {k: sorted((r["a"] / r["w"], r["b"] / r["w"]) for r in means if r["k"] == k) for k in models}
 
 
 def _farthest_point(points: DataFrame, centers) -> tuple:
@@ -100,25 +117,53 @@ def refine_models(points: DataFrame, models: dict[int, list], tol: float = 1e-7)
 MIN_CELLS = 1_000
 
 
-def _folded(points: DataFrame, keys: list[Column]) -> DataFrame:
-    """Points folded per key: their number ``w``, mean and its feature vector.
+def _folded(points: DataFrame, keys: list[Column], weight: str = "1.0D") -> DataFrame:
+    """Points folded per key: their weight ``w``, mean and its feature vector.
 
     A partial aggregation, so a hot key is folded inside each task.
     """
     groups = points.groupBy(*(key.alias(f"_{i}") for i, key in enumerate(keys)))
-    means = groups.agg(F.count(F.lit(1)).cast("double").alias("w"), *(F.avg(c).alias(c) for c in POINT))
+    each = F.expr(weight)
+    w = F.sum(each)
+    means = groups.agg(w.alias("w"), *((F.sum(each * F.col(c)) / w).alias(c) for c in POINT))
     return VectorAssembler(inputCols=list(POINT), outputCol="features").transform(means.select(*POINT, "w"))
 
 
+def _cell(decimals: int) -> list[Column]:
+    return [F.round(F.col(c), decimals) for c in POINT]
+
+
+#: Folded rows that a task takes.
+TASK_CELLS = 100_000
+
+
+def _kept(folded: DataFrame, least: int = 0) -> DataFrame | None:
+    """Folded rows in memory, or None if they are fewer than ``least``.
+
+    A fit runs hundreds of short jobs over them, so they are packed into few tasks.
+    """
+    spread = folded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = spread.count()
+        if rows < least:
+            return None
+        packed = spread.coalesce(1 + rows // TASK_CELLS).persist(StorageLevel.MEMORY_AND_DISK)
+        packed.count()
+        return packed
+    finally:
+        spread.unpersist()
+
+
 def fit_points(df: DataFrame, decimals: int = 3) -> DataFrame:
-    """What is fitted: the means of ``10**-decimals`` degree cells or, where the
-    points occupy few cells, every distinct point."""
+    """What stands for the points in a fit: the means of ``10**-decimals`` degree cells
+    or, where the points occupy few cells, every distinct point."""
     points = coordinate_points(df)
-    cells = _folded(points, [F.round(F.col(c), decimals) for c in POINT]).persist(StorageLevel.MEMORY_AND_DISK)
-    if cells.count() >= MIN_CELLS:
-        return cells
-    cells.unpersist()
-    return _folded(points, [F.col(c) for c in POINT]).persist(StorageLevel.MEMORY_AND_DISK)
+    return _kept(_folded(points, _cell(decimals)), MIN_CELLS) or _kept(_folded(points, [F.col(c) for c in POINT]))
+
+
+def _districts(cells: DataFrame, decimals: int = 2) -> DataFrame:
+    """Cells folded to wider ones, unless these are few: what the many starts are fitted on."""
+    return _kept(_folded(cells, _cell(decimals), "w"), MIN_CELLS) or cells
 
 
 # Starts per fit: k-means|| (ten rounds) and random starts alternate.
@@ -129,8 +174,6 @@ INIT_STEPS = 10
 
 
 def _fit_cells(cells: DataFrame, k: int, seed: int, max_iter: int, init_mode: str = "k-means||"):
-    # Tight convergence on the cells keeps the refinement passes over the
-    # points (each a full scan) to one or two.
     kmeans = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=1e-6, initMode=init_mode, initSteps=INIT_STEPS,
         featuresCol="features", weightCol="w",
@@ -141,9 +184,9 @@ def _fit_cells(cells: DataFrame, k: int, seed: int, max_iter: int, init_mode: st
 
 def _fit_many(points: DataFrame, cells: DataFrame, ks, seed: int, max_iter: int) -> dict:
     """Best centres per k over the ``INIT_MODES`` starts (seeds ``seed``
-    onwards), fitted as concurrent jobs on the
-    cells (the weighted cost orders the fits like the point cost), then
-    refined on the points.  Where there are no more distinct points than
+    onwards), fitted as concurrent jobs on the districts (the weighted cost
+    orders the fits like the point cost), then refined on the cells, which keeps
+    the passes over the points few, and on the points.  Where there are no more distinct points than
     clusters, the points are the centres."""
     few = [(float(r[0]), float(r[1])) for r in cells.select(*POINT).limit(max(ks) + 1).collect()]
     exact = {k: sorted(few) for k in ks if len(few) <= k}
@@ -151,13 +194,18 @@ def _fit_many(points: DataFrame, cells: DataFrame, ks, seed: int, max_iter: int)
     if not ks:
         return exact
     tasks = [(k, seed + r, mode) for k in ks for r, mode in enumerate(INIT_MODES)]
-    with ThreadPoolExecutor(max_workers=min(len(tasks), 16)) as pool:
-        fits = list(pool.map(lambda t: (t[0], _fit_cells(cells, t[0], t[1], max_iter, t[2])), tasks))
-        best = {}
-        for k, (cost, centers) in fits:
-            if k not in best or cost < best[k][0]:
-                best[k] = (cost, centers)
-    return exact | refine_models(points, {k: centers for k, (_, centers) in best.items()})
+    districts = _districts(cells)
+    try:
+        with ThreadPoolExecutor(max_workers=min(len(tasks), 16)) as pool:
+            fits = list(pool.map(lambda t: (t[0], _fit_cells(districts, t[0], t[1], max_iter, t[2])), tasks))
+    finally:
+        if districts is not cells:
+            districts.unpersist()
+    best = {}
+    for k, (cost, centers) in fits:
+        if k not in best or cost < best[k][0]:
+            best[k] = (cost, centers)
+    return exact | refine_models(points, refine_models(cells, {k: centers for k, (_, centers) in best.items()}))
 
 
 def _stored_points(df: DataFrame) -> DataFrame:
@@ -218,7 +266,7 @@ def cost_by_k(df: DataFrame, ks=range(2, 9), seed: int = 1, max_iter: int = 100)
     """Within-cluster cost for each k, to choose the number of clusters.
 
     ``df`` is read once, whatever the number of models.  All fits share one persisted
-    copy of the micro-cells and run as concurrent Spark jobs; refinement and cost take
+    copy of the districts and run as concurrent Spark jobs; refinement and cost take
     all models together through the stored points.
     """
     spark = df.sparkSession

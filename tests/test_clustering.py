@@ -97,3 +97,23 @@ def test_the_feed_is_read_once_for_any_number_of_models(spark):
 
     C.cost_by_k(df.mapInArrow(counted, df.schema), ks=range(2, 8)).collect()
     assert read.value == df.count()
+
+
+def test_fits_run_over_few_tasks(spark):
+    """A fit takes hundreds of jobs, so a small table must not be spread over many tasks."""
+    points = spark.range(4_000).selectExpr("10 + id % 60 / 100.0D AS Latitude", "20 + id / 60 / 100.0D AS Longitude")
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cells = C.fit_points(points)
+        assert cells.count() == 4_000 and cells.rdd.getNumPartitions() == 1
+        cells.unpersist()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+
+
+def test_weighted_means_equal_those_of_the_points(spark):
+    rows = [(1.0, 1.0, 3.0), (2.0, 5.0, 1.0), (9.0, 9.0, 2.0), (8.0, 6.0, 2.0)]
+    df = spark.createDataFrame(rows, "Latitude double, Longitude double, w double").repartition(3)
+    means = C.refine_models(df, {1: [(0.0, 0.0)], 2: [(0.0, 0.0), (9.0, 9.0)]})
+    assert means == {1: [(4.875, 4.75)], 2: [(1.25, 2.0), (8.5, 7.5)]}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from roadwatch.config import shared_dir
+from roadwatch.sources.sinks import stored
 
 
 def successive(rows: DataFrame, key: str, record: str, with_first: bool = False) -> DataFrame:
@@ -15,10 +15,9 @@ def successive(rows: DataFrame, key: str, record: str, with_first: bool = False)
     key and record, so a key with very many records takes several tasks; the last record of
     each range is carried over to the key's next one.
     """
-    shared_dir(rows.sparkSession)
     ranged = rows.select(key, F.col(record).alias("second")).repartitionByRange(key, "second")
     # the ranges are drawn from a sample: kept, so that a lost task can't draw others
-    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranged = stored(ranged.withColumn("_range", F.spark_partition_id()), "ranges_of_records")
     inside = Window.partitionBy(key, "_range").orderBy("second")
     pairs = ranged.select(key, F.lag("second").over(inside).alias("first"), "second")
     ends = ranged.groupBy(key, "_range").agg(F.min("second").alias("second"), F.max("second").alias("last"))
@@ -35,11 +34,10 @@ def chain_starts(links: DataFrame) -> DataFrame:
     ``links`` has for each ``node`` that is not a start the one ``before`` it, once.  Each
     round doubles the steps taken back.
     """
-    shared_dir(links.sparkSession)
-    steps = links.select("node", F.col("before").alias("start")).checkpoint()
+    steps = stored(links.select("node", F.col("before").alias("start")), "chain_steps")
     while True:
         further = steps.select(F.col("node").alias("start"), F.col("start").alias("before"))
-        joined = steps.join(further, "start", "left").checkpoint()
+        joined = stored(steps.join(further, "start", "left"), "chain_steps")
         if joined.where("before IS NOT NULL").isEmpty():
             return steps
         steps = joined.select("node", F.coalesce("before", "start").alias("start"))

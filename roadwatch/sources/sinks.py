@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from roadwatch.config import new_run_dir
 from roadwatch.schema import CSV_TIMESTAMP_FORMAT
 
 
@@ -20,6 +21,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder for jobs called ``name``, and read from there."""
+    path = new_run_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header; quotes inside text are doubled and spaces kept.
 

@@ -87,3 +87,21 @@ def test_repairs(spark):
     df = spark.createDataFrame(rows, "ViolationType string, Timestamp string, type string, time string")
     for r in repair_records(df).collect():
         assert (r["ViolationType"], r["Timestamp"]) == (r["type"], r["time"])
+
+
+def test_only_repeated_violations_are_put_in_order(spark, small_dir, monkeypatch):
+    from roadwatch.operators import history
+    from roadwatch.plans.inputs import cleaned_violations
+
+    put_in_order, successive = [], history.successive
+
+    def watched(rows, *args, **kwargs):
+        put_in_order.append({r[0] for r in rows.select("ViolationID").collect()})
+        return successive(rows, *args, **kwargs)
+
+    monkeypatch.setattr(history, "successive", watched)
+    cleaned = cleaned_violations(spark, small_dir)
+    periods = history.version_periods(cleaned)
+    times = {r[0]: r[1] for r in cleaned.groupBy("ViolationID").count().collect()}
+    assert put_in_order[0] == {v for v, n in times.items() if n > 1} != set()
+    assert {r[0] for r in periods.select("ViolationID").collect()} == set(times)

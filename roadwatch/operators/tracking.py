@@ -7,14 +7,34 @@ object, which counts as one violation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roadwatch.operators.detections import DEFAULT_RULES, flatten_detections, rule_names
 from roadwatch.operators.ordering import chain_starts, successive
 
 
-def _area(left: Column, top: Column, right: Column, bottom: Column) -> Column:
-    return F.greatest(right - left, F.lit(0.0)) * F.greatest(bottom - top, F.lit(0.0))
+def _area(left: np.ndarray, top: np.ndarray, right: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    return np.fmax((right - left).astype(float), 0) * np.fmax((bottom - top).astype(float), 0)
+
+
+def _same_objects(earlier: list[np.ndarray], later: list[np.ndarray]) -> list[dict]:
+    """Pairs of one frame and the next, whose boxes are given as class and corners."""
+    (kind, *a), (later_kind, *b) = [c[:, None] for c in earlier], later
+    shared = _area(np.fmax(a[0], b[0]), np.fmax(a[1], b[1]), np.fmin(a[2], b[2]), np.fmin(a[3], b[3]))
+    i, j = np.nonzero((kind == later_kind) & (2 * shared > _area(*a)))
+    order = np.lexsort((j, i, -shared[i, j]))
+    pairs, continued, continuing = [], set(), set()
+    for x, y in zip(i[order].tolist(), j[order].tolist()):
+        if x not in continued and y not in continuing:
+            continued.add(x)
+            continuing.add(y)
+            pairs.append({"i": x, "j": y})
+    return pairs
 
 
 def continued_boxes(earlier: Column, later: Column) -> Column:
@@ -25,20 +45,19 @@ def continued_boxes(earlier: Column, later: Column) -> Column:
     box is used once on each side.
     """
 
-    def pair(a: Column, i: Column, b: Column, j: Column) -> Column:
-        shared = _area(
-            F.greatest(a["x1"], b["x1"]), F.greatest(a["y1"], b["y1"]), F.least(a["x2"], b["x2"]), F.least(a["y2"], b["y2"])
-        )
-        close = (a["class_id"] == b["class_id"]) & (2 * shared > _area(a["x1"], a["y1"], a["x2"], a["y2"]))
-        return F.when(close, F.struct((-shared).alias("less"), i.alias("i"), j.alias("j")))
+    def lists(boxes: pa.Array) -> Iterator[list[np.ndarray]]:
+        flat = boxes.flatten()
+        columns = [pc.struct_field(flat, c).to_numpy(zero_copy_only=False) for c in ("class_id", "x1", "y1", "x2", "y2")]
+        ends = np.cumsum(pc.list_value_length(boxes).to_numpy(zero_copy_only=False))
+        for first, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            yield [c[first:end] for c in columns]
 
-    def pairs_of(a: Column, i: Column) -> Column:
-        return F.filter(F.transform(later, lambda b, j: pair(a, i, b, j)), lambda p: p.isNotNull())
+    @F.arrow_udf("array<struct<i: int, j: int>>")
+    def pairs(earlier: pa.Array, later: pa.Array) -> pa.Array:
+        found = [_same_objects(a, b) for a, b in zip(lists(earlier), lists(later))]
+        return pa.array(found, pa.list_(pa.struct({"i": pa.int32(), "j": pa.int32()})))
 
-    ordered = F.array_sort(F.flatten(F.transform(earlier, pairs_of)))
-    free = lambda taken, p: ~F.exists(taken, lambda t: (t["i"] == p["i"]) | (t["j"] == p["j"]))
-    none = F.filter(ordered, lambda p: F.lit(False))
-    return F.aggregate(ordered, none, lambda taken, p: F.when(free(taken, p), F.array_append(taken, p)).otherwise(taken))
+    return pairs(earlier, later)
 
 
 def object_violations(detections: DataFrame, class_names: DataFrame, rules=DEFAULT_RULES) -> DataFrame:

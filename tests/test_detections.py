@@ -181,6 +181,7 @@ def test_media_violations_go_on_after_a_stop(spark, small_dir, scratch):
     assert 0 < len(first) < len(kept) and set(first) <= set(kept)  # not scored again
     rows = lambda df: sorted(df.select("media_id", "frame_idx", "boxes").collect())
     assert rows(parts) == rows(whole)
+    frames.unpersist()
 
 
 def test_windows_are_found_where_a_plain_loop_finds_them(spark):
@@ -298,3 +299,16 @@ def test_window_scores_take_little_memory():
     assert scores.shape == (20, 55, 74)
     assert scores[3, 10, 20] == (frames[3, 10:16, 20:27] * window.weights).sum() + 5
     assert peak < 3 * frames.nbytes
+
+
+def test_boxes_are_matched_in_batches_of_frames(spark):
+    from pyspark.sql import functions as F
+
+    from roadwatch.operators.tracking import continued_boxes
+
+    box = lambda kind, x: (kind, 0.9, float(x), 0.0, float(x + 10), 10.0)
+    rows = [([box(1, 0), box(1, 2), box(2, 0)], [box(1, 1), box(2, 4), box(1, 3)]), ([], [box(1, 0)])]
+    boxes = "array<struct<class_id: int, confidence: float, x1: float, y1: float, x2: float, y2: float>>"
+    pairs = spark.createDataFrame(rows, f"a {boxes}, b {boxes}").select(continued_boxes(F.col("a"), F.col("b")).alias("p"))
+    assert "ArrowEvalPython" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [[tuple(p) for p in r["p"]] for r in pairs.collect()] == [[(0, 0), (1, 2), (2, 1)], []]

@@ -79,3 +79,24 @@ def test_no_records_and_no_coordinates(spark):
         assert dense_areas.dense_hotspots(spark.createDataFrame(rows, schema)).collect() == []
     one = spark.createDataFrame([("V1", 1.0, 1.0, "x")], schema)
     assert [tuple(r) for r in dense_areas.dense_hotspots(one).collect()] == [("V1", "V1", True)]
+
+
+def test_cells_are_not_cut_into_more_pairs_than_places(spark, monkeypatch):
+    monkeypatch.setattr(dense_areas, "PLACE_PAIRS", 20_000)
+    monkeypatch.setattr(dense_areas, "PLACES_AT_LEAST", 5, raising=False)
+    stored, pairs = dense_areas.stored, []
+
+    def counted(df, name):
+        kept = stored(df, name)
+        pairs.append(kept.count())
+        return kept
+
+    rng = np.random.default_rng(3)
+    lat, lon = 21.1 + rng.normal(0, 0.003, 4_000), 79.0 + rng.normal(0, 0.003, 4_000)
+    records = [(f"V{i}", float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))]
+    df = spark.createDataFrame(records, "ViolationID string, Latitude double, Longitude double")
+    monkeypatch.setattr(dense_areas, "stored", counted)
+    found = dense_areas._dense_places(dense_areas._places(df, 300), 400)
+    expected = {i for i, _, d in _all_with_all(records, 0.1, 300) if d}
+    assert {r["least_id"] for r in found.select("least_id").collect()} == expected and 0 < len(expected) < 4_000
+    assert sum(pairs) < 4_000

@@ -190,10 +190,13 @@ def _dense_places(places: DataFrame, least: int) -> DataFrame:
         )
 
     most = PLACE_PAIRS * max(1.0, places.count() / PLACES_AT_LEAST)
+    compared_places = places
 
     def finish(left: DataFrame, level: int, work: float) -> DataFrame | None:
+        nonlocal compared_places
         if work > most:
             return None
+        compared_places = _inside(places, left.select("q.cell"), level)
         pairs = left.select(F.col("q.cell").alias("q_cell"), F.col("s.cell").alias("s_cell"), "sure")
         compared = (
             pairs.join(_packed(places, left, level, "s"), "s_cell").drop("s_cell", "s_part")
@@ -204,10 +207,10 @@ def _dense_places(places: DataFrame, least: int) -> DataFrame:
         return dense.select(F.struct(F.array(*AXES).alias("cell")).alias("q"))
 
     places = places.withColumn("label", F.lit(None).cast("string"))
-    found = [
-        places.join(dense.select(F.col("q.cell").alias("cell")).distinct(), _cell(level) == F.col("cell"), "left_semi")
-        for level, dense in _search(places, places, judge, finish)
-    ]
+    found = []
+    for level, dense in _search(places, places, judge, finish):
+        among = compared_places if level == PLACES else places
+        found.append(among.join(dense.select(F.col("q.cell").alias("cell")).distinct(), _cell(level) == F.col("cell"), "left_semi"))
     return reduce(DataFrame.union, found).drop("label")
 
 

@@ -21,6 +21,7 @@ from roadwatch.operators import clustering, crosstab, dense_areas, hotspots, ran
 from roadwatch.operators.features import has_coordinates, with_grid_cells, with_time_features
 from roadwatch.plans.cleaning_jobs import upsert_cleaned_violations
 from roadwatch.plans.inputs import cleaned_violations
+from roadwatch.sources.feed import new_report_dir
 from roadwatch.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
@@ -83,12 +84,15 @@ def _regroup(base: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 
 def pattern_report(spark: SparkSession, cleaned: DataFrame, out_root: str) -> Written:
-    """Write the six pattern tables under ``out_root``; each write replaces the last."""
-    written = Written(out_root)
+    """Write the six pattern tables under ``out_root``, in a folder of their own.
+
+    ``read_result`` gives those of the last run; earlier ones stay as they are.
+    """
+    written = Written(new_report_dir(out_root))
     base = _base(
         cleaned.transform(with_time_features),
         ["Hour", "DayOfWeek", "ViolationType", "LocationID"],
-        f"{out_root}/_base",
+        f"{written.root}/_base",
     )
     per_location = _regroup(base, ["LocationID"], "Total_Violations")
     pairs = _regroup(base, ["ViolationType", "Hour"], "n")
@@ -126,15 +130,15 @@ def kmeans_labelled(cleaned: DataFrame, k: int = 4, seed: int = 1):
 
 
 def hotspot_report(spark: SparkSession, cleaned: DataFrame, out_root: str, k: int = 4, seed: int = 1) -> Written:
-    """Write the bucket, grid, hotspot and cluster tables under ``out_root``.
+    """Write the bucket, grid, hotspot and cluster tables under ``out_root``, as ``pattern_report`` does.
 
     Without coordinate columns only the two time-bucket tables are written.
     """
-    written = Written(out_root)
+    written = Written(new_report_dir(out_root))
     df = cleaned.transform(with_time_features)
     spatial = has_coordinates(cleaned)
     keys = ["ViolationType", "ThreeHourWindow"] + (["LatGrid", "LonGrid"] if spatial else [])
-    base = _base(with_grid_cells(df) if spatial else df, keys, f"{out_root}/_base")
+    base = _base(with_grid_cells(df) if spatial else df, keys, f"{written.root}/_base")
     written.add("violations_by_3hour", _regroup(base, ["ThreeHourWindow"], "count"), ["count"])
     written.add("type_vs_time", _regroup(base, ["ViolationType", "ThreeHourWindow"], "count"), ["count"])
     if not spatial:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -48,14 +51,27 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def new_report_dir(root: str) -> str:
+    """A folder under ``root`` for the tables of one report run; later runs sort after it."""
+    return f"{root.rstrip('/')}/report_run={time.time_ns():020d}"
+
+
 def read_result(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
     """A stored result table, or ``None`` when it was never written.
 
+    Of the report runs under ``root`` that wrote the table, the newest counts.
     With a ``schema`` a folder that a stopped write left without data reads as empty.
     """
+    root = root.rstrip("/")
+    reports = _read_if_written(spark, f"{root}/report_run=*/{name}", schema)
+    runs = re.findall(r"/report_run=(\d+)/", "\n".join(reports.inputFiles())) if reports is not None else []
+    return _read_if_written(spark, f"{root}/report_run={max(runs)}/{name}" if runs else f"{root}/{name}", schema)
+
+
+def _read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return reader.parquet(f"{root.rstrip('/')}/{name}")
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
             return None
